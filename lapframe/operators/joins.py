@@ -1,0 +1,29 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Sides up to this many rows are broadcast; beyond it the join shuffles both
+# sides on the join keys (and later windows on those keys reuse the shuffle).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def small_enough_to_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counting stops one row past the limit)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if its checked size allows, else ``df`` unchanged."""
+    return F.broadcast(df) if small_enough_to_broadcast(df, max_rows) else df
+
+
+def checked_join(
+    big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner", max_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
+    """Join a large frame to a frame that is usually small, broadcasting it only when it is."""
+    return big.join(maybe_broadcast(small, max_rows), list(on), how)
