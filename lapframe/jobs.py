@@ -25,6 +25,8 @@ from lapframe.plans import sample_analysis as SA
 from lapframe.plans import telemetry_analysis as TA
 from lapframe.plans.gated import GatedFeeds
 from lapframe.sources import raw
+from lapframe.warehouse import load as WL
+from lapframe.warehouse import storage
 
 Seasons = Iterable[int]
 
@@ -411,3 +413,51 @@ def sector_times(spark: SparkSession, folder: str) -> DataFrame:
 def ideal_lap(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of best sector times against the actual best lap."""
     return TA.ideal_lap(sector_times(spark, folder), raw.scan_laps(spark, folder), fastest_laps(spark, folder))
+
+
+# Warehouse loads -----------------------------------------------------------
+
+
+def incremental_load(
+    spark: SparkSession, folder: str, warehouse: str | None = None, seasons: Seasons = DEFAULT_SEASONS, as_of=None, reload=()
+) -> DataFrame:
+    """Load every eligible race not yet stored into the warehouse; the races loaded by this run.
+
+    Without ``warehouse`` a new warehouse folder is made under the session's
+    checkpoint folder.
+    """
+    warehouse = warehouse or storage.fresh_folder(spark, "warehouse")
+    return WL.incremental_load(spark, folder, warehouse, seasons, as_of, reload)
+
+
+def load_report(
+    spark: SparkSession, folder: str, warehouse: str | None = None, seasons: Seasons = DEFAULT_SEASONS, as_of=None, reload=()
+) -> DataFrame:
+    """Per scheduled race and stage, whether the load takes it and why not."""
+    warehouse = warehouse or storage.fresh_folder(spark, "warehouse")
+    return WL.load_report(spark, folder, warehouse, seasons, as_of, reload)
+
+
+def reload_races(
+    spark: SparkSession, folder: str, warehouse: str | None = None, races=None, seasons: Seasons = DEFAULT_SEASONS, as_of=None
+) -> DataFrame:
+    """Load named races again; their row count per table after the reload.
+
+    Without a warehouse, a new one is loaded first, and without ``races``
+    every race it holds is reloaded.
+    """
+    if warehouse is None:
+        warehouse = storage.fresh_folder(spark, "warehouse")
+        WL.incremental_load(spark, folder, warehouse, seasons, as_of)
+    if races is None:
+        stored = WL.Warehouse(spark, warehouse).loaded_races()
+        races = [(r["series"], r["raceId"]) for r in stored.collect()]
+    return WL.reload_races(spark, folder, warehouse, races, seasons, as_of)
+
+
+def table_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Rows of each of the nine tables after a default load into an empty warehouse."""
+    if warehouse is None:
+        warehouse = storage.fresh_folder(spark, "warehouse")
+        WL.incremental_load(spark, folder, warehouse)
+    return WL.table_counts(WL.Warehouse(spark, warehouse))

@@ -62,11 +62,10 @@ def safety_car_periods(raw_rc: DataFrame) -> DataFrame:
     """
     rc = distinct_ignoring(raw_rc, ["fetched_at"]).where(F.col("Message").isin(SC_DEPLOYED, SC_IN))
     race = RACE_KEYS
-    w = Window.partitionBy(*race).orderBy("Date", "Lap", "Message")
+    w = Window.partitionBy(*race).orderBy("Date", "_lap", "Message")
     ev = rc.select(
-        *race, "Date", "Lap", "Message", F.col("Lap").cast("int").alias("lap"), (F.col("Message") == SC_DEPLOYED).alias("_open"),
-        F.lag(F.col("Message") == SC_DEPLOYED).over(w).alias("_prev_open"),
-    )
+        *race, "Date", "Message", F.col("Lap").cast("int").alias("_lap"), (F.col("Message") == SC_DEPLOYED).alias("_open")
+    ).withColumn("_prev_open", F.lag("_open").over(w))
     ev = ev.withColumn(
         "_starts", F.col("_open") & ~F.coalesce(F.col("_prev_open"), F.lit(False))
     ).withColumn(
@@ -74,8 +73,8 @@ def safety_car_periods(raw_rc: DataFrame) -> DataFrame:
     )
     run = w.rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.withColumn("period_no", F.sum(F.col("_starts").cast("int")).over(run))
-    starts = ev.where("_starts").select(*race, "period_no", F.col("lap").alias("start_lap"), F.col("Date").alias("start_time"))
-    ends = ev.where("_ends").select(*race, "period_no", F.col("lap").alias("end_lap"), F.col("Date").alias("end_time"))
+    starts = ev.where("_starts").select(*race, "period_no", F.col("_lap").alias("start_lap"), F.col("Date").alias("start_time"))
+    ends = ev.where("_ends").select(*race, "period_no", F.col("_lap").alias("end_lap"), F.col("Date").alias("end_time"))
     out = starts.join(ends, race + ["period_no"], "left")
     return out.select(
         "series", race_key().alias("raceId"), F.col("period_no").cast("int"), "start_lap", "end_lap", "start_time", "end_time"

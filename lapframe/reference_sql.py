@@ -1,0 +1,10 @@
+"""Reference SQL (DuckDB dialect) for queries whose result SQL can state exactly.
+
+Each statement reads the raw feeds as tables named after them (``raw_laps``,
+``raw_results`` ...). The test suite runs them in DuckDB and compares them
+with the Spark jobs of the same name.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}
