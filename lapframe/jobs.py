@@ -23,10 +23,13 @@ from lapframe.plans import race_control as RC
 from lapframe.plans import results_analysis as RA
 from lapframe.plans import sample_analysis as SA
 from lapframe.plans import telemetry_analysis as TA
+from lapframe.plans import validation as VA
 from lapframe.plans.gated import GatedFeeds
 from lapframe.sources import raw
 from lapframe.warehouse import load as WL
+from lapframe.streaming import live as LV
 from lapframe.warehouse import storage
+from lapframe.warehouse import upsert as UP
 
 Seasons = Iterable[int]
 
@@ -461,3 +464,58 @@ def table_counts(spark: SparkSession, folder: str, warehouse: str | None = None)
         warehouse = storage.fresh_folder(spark, "warehouse")
         WL.incremental_load(spark, folder, warehouse)
     return WL.table_counts(WL.Warehouse(spark, warehouse))
+
+
+# Upserts and quarantine ----------------------------------------------------
+
+
+def current_schedule(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge every schedule fetch into a stored schedule table; the current schedule."""
+    table = table or storage.fresh_folder(spark, "schedule")
+    UP.upsert_schedule(spark, table, raw.scan_schedule(spark, folder))
+    return UP.schedule_view(spark, table)
+
+
+def merge_amended_results(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge classification fetches into a stored results table, flagging amended entries."""
+    table = table or storage.fresh_folder(spark, "results")
+    UP.upsert_results(spark, table, raw.scan_results(spark, folder))
+    return UP.results_view(spark, table)
+
+
+def validate_raw_laps(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Quarantine failing raw lap rows with their reason; passing rows go to a validated table."""
+    root = root or storage.fresh_folder(spark, "lap_validation")
+    checked = storage.freeze(VA.check_raw_laps(raw.scan_laps(spark, folder)))
+    storage.append_rows(VA.quarantine_rows(checked), f"{root}/quarantine")
+    storage.append_rows(VA.passing_rows(checked), f"{root}/validated_laps")
+    return spark.read.parquet(f"{root}/quarantine").select(*VA.QUARANTINE_COLUMNS)
+
+
+# Streams -------------------------------------------------------------------
+
+
+def live_leaderboard(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Leaderboard kept current from the lap feed read as a stream."""
+    return LV.live_leaderboard(spark, folder, root or storage.fresh_folder(spark, "leaderboard"))
+
+
+def live_lap_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Per-lap telemetry summary kept current from the sample feed read as a stream."""
+    return LV.live_lap_summary(spark, folder, root or storage.fresh_folder(spark, "lap_summary"))
+
+
+def stream_pit_events(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Pit stops table kept current from the lap feed read as a stream."""
+    return LV.stream_pit_events(spark, folder, root or storage.fresh_folder(spark, "pit_events"))
+
+
+def stream_race_control_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Alerts classified from race control messages read as a stream."""
+    return LV.stream_race_control_alerts(spark, folder, root or storage.fresh_folder(spark, "alerts"))
+
+
+def stream_samples_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Deduplicated samples table filled from the sample feed read as a stream."""
+    root = root or storage.fresh_folder(spark, "samples_ingest")
+    return LV.stream_samples_ingest(spark, folder, f"{root}/samples", f"{root}/_checkpoint")
