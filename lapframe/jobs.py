@@ -19,6 +19,7 @@ from lapframe.operators import schedule as S
 from lapframe.operators import telemetry as TM
 from lapframe.operators import tables as T
 from lapframe.plans import lap_analysis as LA
+from lapframe.plans import models as MD
 from lapframe.plans import race_control as RC
 from lapframe.plans import results_analysis as RA
 from lapframe.plans import sample_analysis as SA
@@ -519,3 +520,31 @@ def stream_samples_ingest(spark: SparkSession, folder: str, root: str | None = N
     """Deduplicated samples table filled from the sample feed read as a stream."""
     root = root or storage.fresh_folder(spark, "samples_ingest")
     return LV.stream_samples_ingest(spark, folder, f"{root}/samples", f"{root}/_checkpoint")
+
+
+# Models --------------------------------------------------------------------
+
+
+def lap_time_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted lap time of every even-numbered clean lap, from a model fitted on the odd ones."""
+    return MD.lap_time_model(clean_laps(spark, folder), all_laps(spark, folder))
+
+
+def pit_stop_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Chance of pitting at the end of each lap."""
+    return MD.pit_stop_forecast(all_laps(spark, folder), all_pit_stops(spark, folder))
+
+
+def tyre_cliff_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """The lap in each stint where tyre performance falls off sharply."""
+    return MD.tyre_cliff_detection(clean_laps(spark, folder))
+
+
+def driving_style_clusters(spark: SparkSession, folder: str, k: int = 4) -> DataFrame:
+    """Drivers grouped by driving style from fastest-lap telemetry."""
+    return MD.driving_style_clusters(all_telemetry(spark, folder), k)
+
+
+def telemetry_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Car samples whose channels are implausible for their place on track."""
+    return MD.telemetry_anomalies(raw.scan_samples(spark, folder))
