@@ -151,45 +151,47 @@ ELO_START = 1500.0
 ELO_K = 32.0
 
 
-def _replay_elo(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Replay one championship's races in order; ratings before a race give the expected scores."""
-    ratings: dict[str, float] = {}
-    counts: dict[str, int] = {}
-    series = pdf["series"].iloc[0]
-    for _, race in pdf.sort_values(["season", "RoundNumber", "rank", "driverId"]).groupby(["season", "RoundNumber"], sort=True):
-        if len(race) < 2:
-            continue
-        drivers = list(race["driverId"])
-        ranks = list(race["rank"])
-        before = {d: ratings.get(d, ELO_START) for d in drivers}
-        n = len(drivers)
-        for i, d in enumerate(drivers):
-            total = 0.0
-            for j, o in enumerate(drivers):
-                if i == j:
-                    continue
-                expected = 1.0 / (1.0 + 10.0 ** ((before[o] - before[d]) / 400.0))
-                actual = 1.0 if ranks[i] < ranks[j] else 0.0
-                total += actual - expected
-            ratings[d] = before[d] + ELO_K / (n - 1) * total
-            counts[d] = counts.get(d, 0) + 1
-    return pd.DataFrame(
-        {"series": [series] * len(ratings), "driverId": list(ratings), "rating": list(ratings.values()), "races": [counts[d] for d in ratings]}
-    )
-
-
 def driver_elo_ratings(results: DataFrame) -> DataFrame:
     """Elo ratings per championship from pairwise finishing-order contests, race by race.
 
     The replay is sequential by nature (each race starts from the previous
     ratings), so it runs per championship in ``applyInPandas``. Its input is
     reduced first to one small row per classified entrant, and a championship
-    holds only its own seasons' classifications.
+    holds only its own seasons' classifications. The replay is defined
+    inside this function so that it travels to the Python workers with the
+    plan instead of needing this package installed there.
     """
+
+    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Replay one championship's races in order; ratings before a race give the expected scores."""
+        ratings: dict[str, float] = {}
+        counts: dict[str, int] = {}
+        series = pdf["series"].iloc[0]
+        for _, race in pdf.sort_values(["season", "RoundNumber", "rank", "driverId"]).groupby(["season", "RoundNumber"], sort=True):
+            if len(race) < 2:
+                continue
+            drivers = list(race["driverId"])
+            ranks = list(race["rank"])
+            before = {d: ratings.get(d, ELO_START) for d in drivers}
+            n = len(drivers)
+            for i, d in enumerate(drivers):
+                total = 0.0
+                for j, o in enumerate(drivers):
+                    if i == j:
+                        continue
+                    expected = 1.0 / (1.0 + 10.0 ** ((before[o] - before[d]) / 400.0))
+                    actual = 1.0 if ranks[i] < ranks[j] else 0.0
+                    total += actual - expected
+                ratings[d] = before[d] + ELO_K / (n - 1) * total
+                counts[d] = counts.get(d, 0) + 1
+        return pd.DataFrame(
+            {"series": [series] * len(ratings), "driverId": list(ratings), "rating": list(ratings.values()), "races": [counts[d] for d in ratings]}
+        )
+
     ranked = results.where(all_digits("classified")).select(
         "series", "season", "RoundNumber", "driverId", F.col("classified").cast("int").alias("rank")
     )
-    return ranked.groupBy("series").applyInPandas(_replay_elo, ELO_OUT)
+    return ranked.groupBy("series").applyInPandas(replay, ELO_OUT)
 
 
 def race_summary(
