@@ -152,3 +152,49 @@ def pit_stops_from_laps(current_laps: DataFrame) -> DataFrame:
 def build_pit_stops(raw_laps: DataFrame) -> DataFrame:
     """The pit stops table: one row per stop, on the in-lap."""
     return pit_stops_from_laps(latest_laps(raw_laps))
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered as tables under
+# their own names. The test suite runs these next to the Spark jobs above.
+
+LATEST_LAPS_CTE = """
+latest_laps AS (
+    SELECT DISTINCT * FROM raw_laps
+    QUALIFY fetched_at IS NOT DISTINCT FROM
+        max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber, LapNumber)
+),
+laps AS (
+    SELECT series,
+           CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           Driver AS driverId,
+           TRY_CAST(trunc(LapNumber) AS INTEGER) AS lap,
+           LapTime / 1000.0 AS lap_time,
+           upper(trim(Compound)) AS compound,
+           TRY_CAST(trunc(Stint) AS INTEGER) AS stint,
+           TRY_CAST(trunc(Position) AS INTEGER) AS position,
+           TRY_CAST(trunc(TyreLife) AS INTEGER) AS tyre_life,
+           Deleted, PitInTime, PitOutTime, TrackStatus, LapNumber, LapTime
+    FROM latest_laps
+)"""
+
+CLEAN_LAPS_SQL = f"""
+WITH {LATEST_LAPS_CTE}
+SELECT series, raceId, driverId, lap, lap_time, compound, stint, tyre_life
+FROM laps
+WHERE LapTime IS NOT NULL AND Deleted IS NOT TRUE AND LapNumber > 1
+  AND PitInTime IS NULL AND PitOutTime IS NULL AND TrackStatus = '1'
+"""
+
+FASTEST_LAPS_SQL = f"""
+WITH {LATEST_LAPS_CTE},
+best AS (
+    SELECT series, raceId, driverId, lap, lap_time, compound
+    FROM laps
+    WHERE lap_time IS NOT NULL AND Deleted IS NOT TRUE
+    QUALIFY row_number() OVER (PARTITION BY series, raceId, driverId ORDER BY lap_time, lap) = 1
+)
+SELECT series, raceId, driverId, lap, lap_time, compound,
+       lap_time - min(lap_time) OVER (PARTITION BY series, raceId) AS gap_to_best,
+       CAST(rank() OVER (PARTITION BY series, raceId ORDER BY lap_time) AS INTEGER) AS lap_rank
+FROM best
+"""

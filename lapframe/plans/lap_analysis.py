@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lapframe.functions.columns import RACE_KEYS, race_key
 from lapframe.operators import laps as L
 from lapframe.operators import tables as T
-from lapframe.operators.laps import latest_laps
+from lapframe.operators.laps import LATEST_LAPS_CTE, latest_laps
 
 RACE = ["series", "raceId"]
 CAR = RACE + ["driverId"]
@@ -299,3 +299,29 @@ def circuit_lap_records(raw_laps: DataFrame, raw_schedule: DataFrame) -> DataFra
         F.col("_r.lap").alias("lap"),
         "n_races",
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered under their own
+# names; the test suite compares it with the Spark plans above.
+
+RACE_PACE_SQL = f"""
+WITH {LATEST_LAPS_CTE},
+pace AS (
+    SELECT series, raceId, driverId, count(*) AS timed_laps, avg(lap_time) AS avg_lap_time
+    FROM laps WHERE lap_time IS NOT NULL
+    GROUP BY series, raceId, driverId
+)
+SELECT series, raceId, driverId, timed_laps, avg_lap_time,
+       avg_lap_time - min(avg_lap_time) OVER (PARTITION BY series, raceId) AS gap_to_best,
+       CAST(rank() OVER (PARTITION BY series, raceId ORDER BY avg_lap_time) AS INTEGER) AS pace_rank
+FROM pace
+"""
+
+POSITION_BY_LAP_SQL = f"""
+WITH {LATEST_LAPS_CTE}
+SELECT l.series, l.raceId, l.driverId, l.lap, l.position,
+       p.position - l.position AS places_gained
+FROM laps l
+LEFT JOIN laps p
+  ON p.series = l.series AND p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap - 1
+"""

@@ -38,7 +38,8 @@ def championship_standings(results: DataFrame) -> DataFrame:
         *season,
         "round",
         "driverId",
-        F.sum(F.coalesce("_pts", F.lit(0.0))).over(run).alias("points_to_date"),
+        # A driver whose points are all missing so far has NULL points, as SQL's sum.
+        F.sum("_pts").over(run).alias("points_to_date"),
         F.sum(F.coalesce("_wins", F.lit(0))).over(run).cast("long").alias("wins_to_date"),
     )
     rank = Window.partitionBy(*season, "round").orderBy(F.col("points_to_date").desc(), F.col("wins_to_date").desc())
@@ -237,3 +238,59 @@ def driver_season_report(results: DataFrame, summary: DataFrame) -> DataFrame:
         F.sum("points").alias("points"),
         F.sum(F.when(F.col("classified") == "R", 1).otherwise(0)).cast("long").alias("retirements"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered under their own
+# names; the test suite compares it with the Spark plans above.
+
+LATEST_RESULTS_CTE = """
+latest_results AS (
+    SELECT DISTINCT * FROM raw_results
+    QUALIFY fetched_at IS NOT DISTINCT FROM
+        max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber)
+),
+results AS (
+    SELECT series, season, RoundNumber AS round,
+           CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           Abbreviation AS driverId, TeamName, Points, ClassifiedPosition,
+           TRY_CAST(trunc(Position) AS INTEGER) AS position,
+           TRY_CAST(trunc(GridPosition) AS INTEGER) AS grid
+    FROM latest_results
+)"""
+
+CHAMPIONSHIP_STANDINGS_SQL = f"""
+WITH {LATEST_RESULTS_CTE},
+rounds AS (SELECT DISTINCT series, season, round FROM results),
+to_date AS (
+    SELECT r.series, r.season, r.round, x.driverId,
+           sum(x.Points) AS points_to_date,
+           count(*) FILTER (WHERE x.position = 1) AS wins_to_date
+    FROM rounds r
+    JOIN results x ON x.series = r.series AND x.season = r.season AND x.round <= r.round
+    GROUP BY r.series, r.season, r.round, x.driverId
+)
+SELECT series, season, round, driverId, points_to_date, wins_to_date,
+       CAST(rank() OVER (PARTITION BY series, season, round
+                         ORDER BY points_to_date DESC, wins_to_date DESC) AS INTEGER) AS standing
+FROM to_date
+"""
+
+CONSTRUCTOR_STANDINGS_SQL = f"""
+WITH {LATEST_RESULTS_CTE},
+teams AS (
+    SELECT series, season, trim(TeamName) AS team, sum(Points) AS points,
+           count(*) FILTER (WHERE position = 1) AS wins
+    FROM results
+    GROUP BY series, season, trim(TeamName)
+)
+SELECT series, season, team, points, wins,
+       CAST(rank() OVER (PARTITION BY series, season ORDER BY points DESC, wins DESC) AS INTEGER) AS standing
+FROM teams
+"""
+
+GRID_VS_FINISH_SQL = f"""
+WITH {LATEST_RESULTS_CTE}
+SELECT series, raceId, driverId, grid, position, grid - position AS places_gained,
+       ClassifiedPosition AS classified
+FROM results
+"""
