@@ -325,3 +325,46 @@ FROM laps l
 LEFT JOIN laps p
   ON p.series = l.series AND p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap - 1
 """
+
+STINT_FIRST_LAPS_CTE = """
+stint_laps AS (
+    SELECT *, row_number() OVER (PARTITION BY series, raceId, driverId, stint
+                                 ORDER BY lap, compound NULLS FIRST) AS _nth,
+           lap - min(lap) OVER (PARTITION BY series, raceId, driverId, stint) AS x
+    FROM laps WHERE stint IS NOT NULL
+)"""
+
+TIRE_STINTS_SQL = f"""
+WITH {LATEST_LAPS_CTE}, {STINT_FIRST_LAPS_CTE}
+SELECT series, raceId, driverId, stint,
+       max(compound) FILTER (WHERE _nth = 1) AS compound,
+       min(lap) AS first_lap, max(lap) AS last_lap, count(*) AS n_laps
+FROM stint_laps
+GROUP BY series, raceId, driverId, stint
+"""
+
+TIRE_DEGRADATION_SQL = f"""
+WITH {LATEST_LAPS_CTE}, {STINT_FIRST_LAPS_CTE}
+SELECT * FROM (
+    SELECT series, raceId, driverId, stint,
+           max(compound) FILTER (WHERE _nth = 1) AS compound,
+           count(lap_time) AS timed_laps,
+           regr_slope(lap_time, x) AS slope,
+           regr_intercept(lap_time, x) AS intercept
+    FROM stint_laps
+    GROUP BY series, raceId, driverId, stint
+) WHERE timed_laps >= 3
+"""
+
+LAP_TIME_DISTRIBUTION_SQL = f"""
+WITH {LATEST_LAPS_CTE}
+SELECT series, raceId, driverId, count(*) AS timed_laps,
+       min(lap_time) AS min_time,
+       quantile_cont(lap_time, 0.25) AS p25,
+       quantile_cont(lap_time, 0.5) AS median,
+       quantile_cont(lap_time, 0.75) AS p75,
+       max(lap_time) AS max_time,
+       stddev_samp(lap_time) AS stddev
+FROM laps WHERE lap_time IS NOT NULL
+GROUP BY series, raceId, driverId
+"""
