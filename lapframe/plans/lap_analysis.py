@@ -368,3 +368,33 @@ SELECT series, raceId, driverId, count(*) AS timed_laps,
 FROM laps WHERE lap_time IS NOT NULL
 GROUP BY series, raceId, driverId
 """
+
+CLEAN_LAPS_CTE = f"clean AS ({L.CLEAN_LAPS_SQL})"
+
+COMPOUND_PERFORMANCE_SQL = f"""
+WITH {CLEAN_LAPS_CTE},
+per AS (
+    SELECT series, raceId, compound, count(*) AS n_laps,
+           quantile_cont(lap_time, 0.5) AS median_time, min(lap_time) AS best_time
+    FROM clean WHERE compound IS NOT NULL
+    GROUP BY series, raceId, compound
+)
+SELECT *, median_time - min(median_time) OVER (PARTITION BY series, raceId) AS delta_to_best_compound
+FROM per
+"""
+
+STINT_PACE_SQL = f"""
+WITH {CLEAN_LAPS_CTE}
+SELECT series, raceId, driverId, stint, count(*) AS n_laps, avg(lap_time) AS avg_time,
+       quantile_cont(lap_time, 0.5) AS median_time, min(lap_time) AS best_time
+FROM clean WHERE stint IS NOT NULL
+GROUP BY series, raceId, driverId, stint
+"""
+
+TRACK_EVOLUTION_SQL = f"""
+WITH {CLEAN_LAPS_CTE}
+SELECT series, raceId, lap, count(*) AS n_laps,
+       quantile_cont(lap_time, 0.5) AS median_time, min(lap_time) AS best_time
+FROM clean
+GROUP BY series, raceId, lap
+"""

@@ -294,3 +294,41 @@ SELECT series, raceId, driverId, grid, position, grid - position AS places_gaine
        ClassifiedPosition AS classified
 FROM results
 """
+
+
+def _clock_seconds_sql(c: str) -> str:
+    """DuckDB expression reading a 'm:ss.fff' or 'ss.fff' time text as seconds, else NULL."""
+    t = f"trim({c})"
+    return (
+        f"CASE WHEN regexp_full_match({t}, '[0-9]+:[0-9]{{1,2}}(\\.[0-9]+)?') "
+        f"THEN CAST(CAST(regexp_extract({t}, '^([0-9]+):', 1) AS DECIMAL(10,0)) * 60 "
+        f"+ CAST(regexp_extract({t}, ':(.*)$', 1) AS DECIMAL(12,6)) AS DOUBLE) "
+        f"WHEN regexp_full_match({t}, '[0-9]+(\\.[0-9]+)?') THEN CAST(CAST({t} AS DECIMAL(12,6)) AS DOUBLE) END"
+    )
+
+
+QUALIFYING_CTE = f"""
+latest_qualifying AS (
+    SELECT DISTINCT * FROM raw_qualifying
+    QUALIFY fetched_at IS NOT DISTINCT FROM
+        max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber)
+),
+qualifying AS (
+    SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           Abbreviation AS driverId,
+           {_clock_seconds_sql("Q1")} AS q1,
+           {_clock_seconds_sql("Q2")} AS q2,
+           {_clock_seconds_sql("Q3")} AS q3
+    FROM latest_qualifying
+)"""
+
+QUALIFYING_GAP_TO_POLE_SQL = f"""
+WITH {QUALIFYING_CTE},
+best AS (SELECT series, raceId, driverId, least(q1, q2, q3) AS best_time FROM qualifying)
+SELECT series, raceId, driverId, best_time,
+       best_time - min(best_time) OVER w AS gap_to_pole,
+       100.0 * (best_time - min(best_time) OVER w) / min(best_time) OVER w AS gap_pct,
+       CAST(rank() OVER (w ORDER BY best_time) AS INTEGER) AS pole_rank
+FROM best WHERE best_time IS NOT NULL
+WINDOW w AS (PARTITION BY series, raceId)
+"""
