@@ -62,9 +62,16 @@ def create_table(spark: SparkSession, path: str, schema: StructType, partition_b
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str] = RACE_PARTITION) -> None:
-    """Replace the partitions present in ``df``; partitions it has no rows for are untouched."""
+    """Replace the partitions present in ``df``; partitions it has no rows for are untouched.
+
+    The rows are rebalanced on the partition columns first, so each race is
+    written by few tasks (few files per race) instead of by every task that
+    holds some of its rows; AQE splits a race too large for one task and
+    merges small ones.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
