@@ -211,7 +211,7 @@ def _pit_laps(raw_laps: DataFrame) -> DataFrame:
 def overtakes_by_lap(raw_laps: DataFrame) -> DataFrame:
     """On-track position gains per race and lap, leaving out laps in or out of the pits."""
     laps = L.build_laps(raw_laps)
-    pit = _pit_laps(raw_laps).withColumn("_pit", F.lit(True))
+    pit = _pit_laps(raw_laps).distinct().withColumn("_pit", F.lit(True))
     marked = laps.join(pit, CAR + ["lap"], "left").select(
         *CAR, "lap", "position", F.coalesce("_pit", F.lit(False)).alias("_pit")
     )
@@ -398,3 +398,40 @@ SELECT series, raceId, lap, count(*) AS n_laps,
 FROM clean
 GROUP BY series, raceId, lap
 """
+
+GAP_TO_LEADER_BY_LAP_SQL = f"""
+WITH {LATEST_LAPS_CTE},
+ends AS (
+    SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           TRY_CAST(trunc(LapNumber) AS INTEGER) AS lap, Driver AS driverId, LapStartTime + LapTime AS lap_end
+    FROM latest_laps
+    WHERE LapStartTime IS NOT NULL AND LapTime IS NOT NULL
+)
+SELECT series, raceId, lap, driverId,
+       (lap_end - min(lap_end) OVER (PARTITION BY series, raceId, lap)) / 1000.0 AS gap,
+       lap_end = min(lap_end) OVER (PARTITION BY series, raceId, lap) AS leader
+FROM ends
+"""
+
+OVERTAKES_BY_LAP_SQL = f"""
+WITH {LATEST_LAPS_CTE},
+marked AS (
+    SELECT series, raceId, driverId, lap, position,
+           EXISTS (SELECT 1 FROM laps p
+                   WHERE p.series = l.series AND p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap = l.lap
+                     AND (p.PitInTime IS NOT NULL OR p.PitOutTime IS NOT NULL)) AS pit
+    FROM laps l
+),
+gains AS (
+    SELECT c.series, c.raceId, c.lap, p.position - c.position AS g
+    FROM marked c JOIN marked p
+      ON p.series = c.series AND p.raceId = c.raceId AND p.driverId = c.driverId AND p.lap = c.lap - 1
+    WHERE c.position IS NOT NULL AND p.position IS NOT NULL AND NOT c.pit AND NOT p.pit
+      AND p.position - c.position > 0
+),
+race_laps AS (SELECT DISTINCT series, raceId, lap FROM laps WHERE lap >= 2)
+SELECT r.series, r.raceId, r.lap,
+       count(g.g) AS n_gainers, CAST(coalesce(sum(g.g), 0) AS BIGINT) AS places
+FROM race_laps r LEFT JOIN gains g ON g.series = r.series AND g.raceId = r.raceId AND g.lap = r.lap
+GROUP BY r.series, r.raceId, r.lap
+"""
