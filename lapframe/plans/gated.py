@@ -13,11 +13,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapframe.functions.columns import DEFAULT_SEASONS
+from lapframe.functions.columns import DEFAULT_SEASONS, RACE_KEYS
 from lapframe.operators import laps as L
 from lapframe.operators import schedule as S
 from lapframe.operators import tables as T
 from lapframe.operators import telemetry as TM
+from lapframe.operators.joins import maybe_broadcast
 from lapframe.sources import raw
 
 
@@ -28,6 +29,9 @@ class GatedFeeds:
         self.spark = spark
         self.folder = folder
         self.races = races
+        # The race list is size-checked once and the same (usually broadcast)
+        # key list then restricts every feed at its scan.
+        self.race_keys = maybe_broadcast(races.select(*RACE_KEYS).distinct())
 
     @classmethod
     def eligible(
@@ -48,7 +52,7 @@ class GatedFeeds:
             "raw_circuits": raw.scan_circuits,
             "raw_qualifying": raw.scan_qualifying,
         }[name]
-        return S.restrict_to_races(scan(self.spark, self.folder), self.races)
+        return scan(self.spark, self.folder).join(self.race_keys, RACE_KEYS, "left_semi")
 
     def races_table(self) -> DataFrame:
         return S.build_races(self.races)
