@@ -96,11 +96,15 @@ def teammate_comparison(results: DataFrame, qualifying: DataFrame) -> DataFrame:
     r = results.select(*CAR, "team", "position")
     q = qualifying_best(qualifying).select(*CAR, "best")
     rq = r.join(q, CAR, "left")
+    # With exactly two rows per race and team, the least and greatest entrant
+    # are the pair; min and max combine on the map side and hold no list, so a
+    # crowded group (say, entrants with no team) costs no memory.
+    entrant = F.struct("driverId", "best", "position")
     pairs = rq.groupBy(*RACE, "team").agg(
-        F.count(F.lit(1)).alias("_n"), F.sort_array(F.collect_list(F.struct("driverId", "best", "position"))).alias("_d")
+        F.count(F.lit(1)).alias("_n"), F.min(entrant).alias("_a"), F.max(entrant).alias("_b")
     )
     two = pairs.where(F.col("_n") == 2)
-    a, b = F.col("_d")[0], F.col("_d")[1]
+    a, b = F.col("_a"), F.col("_b")
     quali = (
         F.when(a["best"].isNull() | b["best"].isNull(), None)
         .when(a["best"] < b["best"], a["driverId"])
@@ -332,3 +336,32 @@ SELECT series, raceId, driverId, best_time,
 FROM best WHERE best_time IS NOT NULL
 WINDOW w AS (PARTITION BY series, raceId)
 """
+
+TEAMMATE_COMPARISON_SQL = f"""
+WITH {LATEST_RESULTS_CTE}, {QUALIFYING_CTE},
+entrants AS (
+    SELECT r.series, r.raceId, trim(r.TeamName) AS team, r.driverId, r.position,
+           least(q.q1, q.q2, q.q3) AS best
+    FROM results r
+    LEFT JOIN qualifying q ON q.series = r.series AND q.raceId = r.raceId AND q.driverId = r.driverId
+),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY series, raceId, team ORDER BY driverId, best, position) AS k,
+           count(*) OVER (PARTITION BY series, raceId, team) AS n
+    FROM entrants
+),
+pairs AS (
+    SELECT series, raceId, team,
+           max(driverId) FILTER (WHERE k = 1) AS driver_a, max(driverId) FILTER (WHERE k = 2) AS driver_b,
+           max(best) FILTER (WHERE k = 1) AS best_a, max(best) FILTER (WHERE k = 2) AS best_b,
+           max(position) FILTER (WHERE k = 1) AS pos_a, max(position) FILTER (WHERE k = 2) AS pos_b
+    FROM numbered WHERE n = 2
+    GROUP BY series, raceId, team
+)
+SELECT series, raceId, team, driver_a, driver_b,
+       CASE WHEN best_a < best_b THEN driver_a WHEN best_b < best_a THEN driver_b END AS quali_faster,
+       CASE WHEN pos_a IS NOT NULL AND pos_b IS NULL THEN driver_a
+            WHEN pos_b IS NOT NULL AND pos_a IS NULL THEN driver_b
+            WHEN pos_a < pos_b THEN driver_a WHEN pos_b < pos_a THEN driver_b END AS race_ahead
+FROM pairs
+"""
