@@ -435,3 +435,27 @@ SELECT r.series, r.raceId, r.lap,
 FROM race_laps r LEFT JOIN gains g ON g.series = r.series AND g.raceId = r.raceId AND g.lap = r.lap
 GROUP BY r.series, r.raceId, r.lap
 """
+
+CIRCUIT_LAP_RECORDS_SQL = f"""
+WITH fast AS ({L.FASTEST_LAPS_SQL}),
+circuits AS (
+    SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           season, RoundNumber AS round, arg_max(Location, fetched_at) AS location
+    FROM raw_schedule
+    GROUP BY series, season, RoundNumber
+),
+located AS (
+    SELECT f.*, c.season, c.round, c.location
+    FROM fast f JOIN circuits c ON c.series = f.series AND c.raceId = f.raceId
+    WHERE c.location IS NOT NULL
+),
+records AS (
+    SELECT location, lap_time AS record_time, series, raceId, driverId, lap
+    FROM located
+    QUALIFY row_number() OVER (PARTITION BY location ORDER BY lap_time, season, round, series, driverId) = 1
+),
+counts AS (
+    SELECT location, count(DISTINCT series || '|' || raceId) AS n_races FROM located GROUP BY location
+)
+SELECT r.*, c.n_races FROM records r JOIN counts c USING (location)
+"""
