@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapframe.functions.columns import ms_to_seconds, round_half_even_int
+from lapframe.operators.dedupe import latest_rows
 
 DEFAULT_STEP = 5.0
 DEFAULT_MIN_SAMPLES = 10
@@ -48,14 +49,12 @@ ROUNDED_CHANNELS = ("gear", "drs")
 def latest_per_sample(samples: DataFrame, keys: Sequence[str], sample_key: str = "SessionTime") -> DataFrame:
     """Within each trace, keep the latest fetch of every sample.
 
-    Uses the trace's own window (same partitioning as the resampler), so the
-    de-duplication adds a local sort, not another shuffle.
+    A hash aggregate on the trace and sample key: copies of a sample collapse
+    on the map side before any shuffle, so a sample sent many times costs one
+    row past the first stage, and the trace windows that follow only sort
+    distinct samples. Equal fetch times break ties on the remaining columns.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(sample_key), F.col("fetched_at").desc())
-    first = F.lag(sample_key).over(w)
-    return samples.withColumn("_prev", first).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col(sample_key))
-    ).drop("_prev")
+    return latest_rows(samples, [*keys, sample_key])
 
 
 def clean_axis(

@@ -76,24 +76,27 @@ def top_speed_ranking(raw_samples: DataFrame) -> DataFrame:
 def trace_quality(raw_samples: DataFrame) -> DataFrame:
     """How usable each car lap's raw telemetry is: repeats, bad distances, gaps and extent.
 
-    All windows share the lap's partitioning, so the samples shuffle once.
+    Copies of a sample collapse in a partial aggregate on the lap and sample
+    key (counting them, and keeping the latest fetch's distance), so however
+    often a sample is re-sent only one row per distinct sample reaches the
+    lap's window that measures the gaps between samples.
     """
     cars = raw_samples.where(F.col("LapNumber").isNotNull())
-    lap = Window.partitionBy(*TRACE_KEYS)
-    counted = cars.withColumn("_rows", F.count(F.lit(1)).over(lap))
-    latest = latest_per_sample(counted, TRACE_KEYS)
+    per_sample = cars.groupBy(*TRACE_KEYS, "SessionTime").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.max(F.struct("fetched_at", "Distance"))["Distance"].alias("Distance"),
+    )
     order = Window.partitionBy(*TRACE_KEYS).orderBy("SessionTime")
     bad = F.col("Distance").isNull() | F.isnan("Distance")
-    staged = latest.select(
+    staged = per_sample.select(
         *TRACE_KEYS,
-        "_rows",
-        "SessionTime",
+        "_copies",
         bad.alias("_bad"),
         F.when(~bad, F.col("Distance")).alias("_d"),
         (F.col("SessionTime") - F.lag("SessionTime").over(order)).alias("_gap"),
     )
     per = staged.groupBy(*TRACE_KEYS).agg(
-        F.first("_rows").alias("n_rows"),
+        F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_samples"),
         F.sum(F.col("_bad").cast("long")).alias("n_bad_distance"),
         F.count_distinct("_d").alias("n_distinct_distance"),
