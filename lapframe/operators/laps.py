@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapframe.functions.columns import LAP_KEYS, RACE_KEYS, as_int, clean_compound, ms_to_seconds, race_key
 from lapframe.operators.dedupe import latest_rows
+from lapframe.operators.schedule import ELIGIBLE_CTE
 
 
 def latest_laps(raw_laps: DataFrame) -> DataFrame:
@@ -198,3 +199,10 @@ SELECT series, raceId, driverId, lap, lap_time, compound,
        CAST(rank() OVER (PARTITION BY series, raceId ORDER BY lap_time) AS INTEGER) AS lap_rank
 FROM best
 """
+
+BUILD_LAPS_SQL = f"""
+WITH {ELIGIBLE_CTE}, {LATEST_LAPS_CTE}
+SELECT series, raceId, driverId, lap, lap_time, compound, stint, position
+FROM laps l
+WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = l.series AND r.raceId = l.raceId)
+"""

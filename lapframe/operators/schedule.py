@@ -124,3 +124,38 @@ def build_races(races: DataFrame) -> DataFrame:
         F.col("Country").alias("country"),
         F.to_date("EventDate").alias("event_date"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered as tables under
+# their own names, for the default seasons and cut-off. The test suite runs
+# these next to the Spark builders.
+
+ELIGIBLE_CTE = """
+latest_schedule AS (
+    SELECT DISTINCT * FROM raw_schedule
+    QUALIFY fetched_at IS NOT DISTINCT FROM max(fetched_at) OVER (PARTITION BY series, season, RoundNumber)
+),
+eligible AS (
+    SELECT *, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId
+    FROM latest_schedule
+    WHERE season IN (2025, 2026) AND RoundNumber <> 0 AND EventDate IS NOT NULL
+      AND EventDate <= TIMESTAMP '2026-09-17 00:00:00'
+),
+races AS (
+    SELECT * FROM eligible e
+    WHERE EXISTS (SELECT 1 FROM raw_laps l
+                  WHERE l.series = e.series AND l.season = e.season AND l.RoundNumber = e.RoundNumber)
+)"""
+
+ELIGIBLE_EVENTS_SQL = f"""
+WITH {ELIGIBLE_CTE}
+SELECT series, raceId, season, RoundNumber AS round, EventName AS event_name, EventDate AS event_date
+FROM eligible
+"""
+
+BUILD_RACES_SQL = f"""
+WITH {ELIGIBLE_CTE}
+SELECT series, raceId, season, RoundNumber AS round, EventName AS gp_name, Location AS location,
+       Country AS country, CAST(EventDate AS DATE) AS event_date
+FROM races
+"""

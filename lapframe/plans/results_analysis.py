@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from lapframe.functions.columns import all_digits
+from lapframe.operators.schedule import ELIGIBLE_CTE
 
 RACE = ["series", "raceId"]
 CAR = RACE + ["driverId"]
@@ -365,3 +366,10 @@ SELECT series, raceId, team, driver_a, driver_b,
             WHEN pos_a < pos_b THEN driver_a WHEN pos_b < pos_a THEN driver_b END AS race_ahead
 FROM pairs
 """
+
+BUILD_RESULTS_SQL = f"""
+WITH {ELIGIBLE_CTE}, {LATEST_RESULTS_CTE}
+SELECT series, raceId, driverId, position, Points AS points
+FROM results x
+WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = x.series AND r.raceId = x.raceId)
+"""

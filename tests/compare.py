@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
@@ -27,6 +28,11 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return int(v) if v.is_integer() else round(v, 6)
+    # DuckDB dates reach pandas as timestamps; compare both as midnight datetimes.
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime(v.year, v.month, v.day)
     return v
 
 
