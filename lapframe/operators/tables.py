@@ -15,6 +15,7 @@ from lapframe.functions.columns import (
     text_as_int,
 )
 from lapframe.operators.dedupe import latest_rows
+from lapframe.operators.schedule import ELIGIBLE_CTE
 
 
 def latest_results(raw_results: DataFrame) -> DataFrame:
@@ -136,3 +137,47 @@ def qualifying_time_rejects(raw_qualifying: DataFrame) -> DataFrame:
         cur.select("series", race_key().alias("raceId"), F.col("Abbreviation").alias("driverId"), F.inline(parts))
         .where(is_unparseable_clock("text"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered as tables under
+# their own names, for the default seasons and cut-off.
+
+BUILD_DRIVER_RACES_SQL = f"""
+WITH {ELIGIBLE_CTE},
+lap_rows AS (
+    SELECT l.series, CAST(l.season AS VARCHAR) || '_' || CAST(l.RoundNumber AS VARCHAR) AS raceId,
+           l.Driver AS driverId,
+           CASE WHEN regexp_full_match(trim(l.DriverNumber), '[0-9]+') THEN CAST(trim(l.DriverNumber) AS INTEGER) END AS num,
+           trim(l.Team) AS team
+    FROM raw_laps l
+    WHERE EXISTS (SELECT 1 FROM races r
+                  WHERE r.series = l.series AND r.season = l.season AND r.RoundNumber = l.RoundNumber)
+),
+numbers AS (SELECT series, raceId, driverId, min(num) AS driver_number FROM lap_rows GROUP BY ALL),
+votes AS (
+    SELECT series, raceId, driverId, team, count(*) AS n FROM lap_rows WHERE team IS NOT NULL GROUP BY ALL
+),
+teams AS (
+    SELECT series, raceId, driverId, team FROM votes
+    QUALIFY row_number() OVER (PARTITION BY series, raceId, driverId ORDER BY n DESC, team) = 1
+)
+SELECT n.series, n.raceId, n.driverId, n.driver_number, t.team
+FROM numbers n LEFT JOIN teams t USING (series, raceId, driverId)
+"""
+
+BUILD_SECTORS_SQL = f"""
+WITH {ELIGIBLE_CTE},
+latest_circuits AS (
+    SELECT DISTINCT series, season, RoundNumber, sector_1, sector_2, fetched_at FROM raw_circuits
+    QUALIFY fetched_at IS NOT DISTINCT FROM max(fetched_at) OVER (PARTITION BY series, season, RoundNumber)
+),
+bounds AS (
+    SELECT c.series, r.raceId, c.sector_1, c.sector_2
+    FROM latest_circuits c
+    JOIN races r ON r.series = c.series AND r.season = c.season AND r.RoundNumber = c.RoundNumber
+    WHERE c.sector_1 IS NOT NULL AND c.sector_2 IS NOT NULL
+)
+SELECT series, raceId, 1 AS sector, 0.0 AS start_distance FROM bounds
+UNION ALL SELECT series, raceId, 2, sector_1 FROM bounds
+UNION ALL SELECT series, raceId, 3, sector_2 FROM bounds
+"""
