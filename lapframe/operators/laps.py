@@ -206,3 +206,23 @@ SELECT series, raceId, driverId, lap, lap_time, compound, stint, position
 FROM laps l
 WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = l.series AND r.raceId = l.raceId)
 """
+
+PIT_STOPS_CTE = """
+stops AS (
+    SELECT l.series, CAST(l.season AS VARCHAR) || '_' || CAST(l.RoundNumber AS VARCHAR) AS raceId,
+           l.Driver AS driverId, TRY_CAST(trunc(l.LapNumber) AS INTEGER) AS lap,
+           (nx.PitOutTime - l.PitInTime) / 1000.0 AS duration
+    FROM latest_laps l
+    JOIN latest_laps nx
+      ON nx.series = l.series AND nx.season = l.season AND nx.RoundNumber = l.RoundNumber
+     AND nx.DriverNumber = l.DriverNumber AND nx.LapNumber = l.LapNumber + 1
+    WHERE TRY_CAST(trunc(l.Stint) AS INTEGER) IS NOT NULL AND TRY_CAST(trunc(nx.Stint) AS INTEGER) IS NOT NULL
+      AND TRY_CAST(trunc(nx.Stint) AS INTEGER) > TRY_CAST(trunc(l.Stint) AS INTEGER)
+)"""
+
+BUILD_PIT_STOPS_SQL = f"""
+WITH {ELIGIBLE_CTE}, {LATEST_LAPS_CTE}, {PIT_STOPS_CTE}
+SELECT series, raceId, driverId, lap, duration
+FROM stops s
+WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = s.series AND r.raceId = s.raceId)
+"""

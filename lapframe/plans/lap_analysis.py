@@ -459,3 +459,12 @@ counts AS (
 )
 SELECT r.*, c.n_races FROM records r JOIN counts c USING (location)
 """
+
+PIT_POSITION_CHANGE_SQL = f"""
+WITH {LATEST_LAPS_CTE}, {L.PIT_STOPS_CTE}
+SELECT s.series, s.raceId, s.driverId, s.lap, b.position AS position_before, a.position AS position_after,
+       b.position - a.position AS change
+FROM stops s
+LEFT JOIN laps b ON b.series = s.series AND b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap
+LEFT JOIN laps a ON a.series = s.series AND a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap + 4
+"""

@@ -323,7 +323,8 @@ qualifying AS (
            Abbreviation AS driverId,
            {_clock_seconds_sql("Q1")} AS q1,
            {_clock_seconds_sql("Q2")} AS q2,
-           {_clock_seconds_sql("Q3")} AS q3
+           {_clock_seconds_sql("Q3")} AS q3,
+           TRY_CAST(trunc(Position) AS INTEGER) AS position
     FROM latest_qualifying
 )"""
 
@@ -373,3 +374,10 @@ SELECT series, raceId, driverId, position, Points AS points
 FROM results x
 WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = x.series AND r.raceId = x.raceId)
 """
+
+BUILD_QUALIFYING_SQL = f"""
+WITH {ELIGIBLE_CTE}, {QUALIFYING_CTE}
+SELECT series, raceId, driverId, q1, q2, q3, position
+FROM qualifying q
+WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = q.series AND r.raceId = q.raceId)
+"""
