@@ -468,3 +468,19 @@ FROM stops s
 LEFT JOIN laps b ON b.series = s.series AND b.raceId = s.raceId AND b.driverId = s.driverId AND b.lap = s.lap
 LEFT JOIN laps a ON a.series = s.series AND a.raceId = s.raceId AND a.driverId = s.driverId AND a.lap = s.lap + 4
 """
+
+PIT_LOSS_SQL = f"""
+WITH {LATEST_LAPS_CTE}, {L.PIT_STOPS_CTE},
+clean AS (
+    SELECT * FROM laps
+    WHERE LapTime IS NOT NULL AND Deleted IS NOT TRUE AND LapNumber > 1
+      AND PitInTime IS NULL AND PitOutTime IS NULL AND TrackStatus = '1'
+),
+ref AS (SELECT series, raceId, driverId, quantile_cont(lap_time, 0.5) AS reference FROM clean GROUP BY ALL)
+SELECT s.series, s.raceId, s.driverId, s.lap, i.lap_time AS in_lap_time, o.lap_time AS out_lap_time, r.reference,
+       i.lap_time + o.lap_time - 2 * r.reference AS loss
+FROM stops s
+LEFT JOIN laps i ON i.series = s.series AND i.raceId = s.raceId AND i.driverId = s.driverId AND i.lap = s.lap
+LEFT JOIN laps o ON o.series = s.series AND o.raceId = s.raceId AND o.driverId = s.driverId AND o.lap = s.lap + 1
+LEFT JOIN ref r ON r.series = s.series AND r.raceId = s.raceId AND r.driverId = s.driverId
+"""

@@ -118,3 +118,40 @@ def race_control_alerts(rc: DataFrame) -> DataFrame:
         F.col("RacingNumber").alias("racing_number"),
         F.col("Message").alias("message"),
     ).where(F.col("alert").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered as tables under
+# their own names; the test suite compares it with the Spark plan above.
+
+SAFETY_CAR_PERIODS_SQL = f"""
+WITH messages AS (
+    SELECT DISTINCT series, season, RoundNumber, Date, Lap, Message FROM raw_race_control
+    WHERE Message IN ('{SC_DEPLOYED}', '{SC_IN}')
+),
+ev AS (
+    SELECT *, Message = '{SC_DEPLOYED}' AS is_open,
+           lag(Message = '{SC_DEPLOYED}') OVER w AS prev_open
+    FROM messages
+    WINDOW w AS (PARTITION BY series, season, RoundNumber ORDER BY Date, TRY_CAST(trunc(Lap) AS INTEGER), Message)
+),
+marked AS (
+    SELECT *, is_open AND NOT coalesce(prev_open, false) AS starts,
+           NOT is_open AND coalesce(prev_open, false) AS ends
+    FROM ev
+),
+numbered AS (
+    SELECT *, sum(CAST(starts AS INTEGER)) OVER (
+               PARTITION BY series, season, RoundNumber ORDER BY Date, TRY_CAST(trunc(Lap) AS INTEGER), Message
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period_no
+    FROM marked
+)
+SELECT s.series, CAST(s.season AS VARCHAR) || '_' || CAST(s.RoundNumber AS VARCHAR) AS raceId,
+       CAST(s.period_no AS INTEGER) AS period_no,
+       TRY_CAST(trunc(s.Lap) AS INTEGER) AS start_lap, TRY_CAST(trunc(e.Lap) AS INTEGER) AS end_lap,
+       s.Date AS start_time, e.Date AS end_time
+FROM numbered s
+LEFT JOIN numbered e
+  ON e.series = s.series AND e.season = s.season AND e.RoundNumber = s.RoundNumber
+ AND e.period_no = s.period_no AND e.ends
+WHERE s.starts
+"""

@@ -31,6 +31,8 @@ def _norm(v):
     # DuckDB dates reach pandas as timestamps; compare both as midnight datetimes.
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
         v = datetime.datetime(v.year, v.month, v.day)
     return v
