@@ -484,3 +484,12 @@ LEFT JOIN laps i ON i.series = s.series AND i.raceId = s.raceId AND i.driverId =
 LEFT JOIN laps o ON o.series = s.series AND o.raceId = s.raceId AND o.driverId = s.driverId AND o.lap = s.lap + 1
 LEFT JOIN ref r ON r.series = s.series AND r.raceId = s.raceId AND r.driverId = s.driverId
 """
+
+LAP_CONSISTENCY_SQL = f"""
+WITH {CLEAN_LAPS_CTE}
+SELECT * FROM (
+    SELECT series, raceId, driverId, count(*) AS n_laps, avg(lap_time) AS mean_time,
+           stddev_samp(lap_time) AS stddev, stddev_samp(lap_time) / avg(lap_time) AS cv
+    FROM clean GROUP BY series, raceId, driverId
+) WHERE n_laps >= 2
+"""

@@ -381,3 +381,11 @@ SELECT series, raceId, driverId, q1, q2, q3, position
 FROM qualifying q
 WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = q.series AND r.raceId = q.raceId)
 """
+
+QUALIFYING_PROGRESSION_SQL = f"""
+WITH {QUALIFYING_CTE}
+SELECT series, raceId, driverId,
+       CASE WHEN q3 IS NOT NULL THEN 'Q3' WHEN q2 IS NOT NULL THEN 'Q2' WHEN q1 IS NOT NULL THEN 'Q1' END AS reached,
+       q1 - q2 AS q1_to_q2, q2 - q3 AS q2_to_q3
+FROM qualifying
+"""

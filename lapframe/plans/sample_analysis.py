@@ -186,3 +186,51 @@ def late_data_report(feeds: dict[str, DataFrame]) -> DataFrame:
         part = late_rows(df, name)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Reference SQL (DuckDB dialect) over the raw feeds registered as tables under
+# their own names; the test suite compares it with the Spark plans above.
+# Copies fetched at the same instant break ties on the remaining columns,
+# greatest first, as the Spark aggregate does.
+
+CAR_SAMPLES_CTE = """
+car_samples AS (
+    SELECT *, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId
+    FROM raw_samples WHERE LapNumber IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY series, season, RoundNumber, DriverNumber, SessionTime
+        ORDER BY fetched_at DESC, LapNumber DESC NULLS LAST, Time DESC NULLS LAST, Date DESC NULLS LAST,
+                 Distance DESC NULLS LAST, X DESC NULLS LAST, Y DESC NULLS LAST, Speed DESC NULLS LAST,
+                 Throttle DESC NULLS LAST, Brake DESC NULLS LAST, RPM DESC NULLS LAST,
+                 nGear DESC NULLS LAST, DRS DESC NULLS LAST) = 1
+)"""
+
+TOP_SPEED_RANKING_SQL = f"""
+WITH {CAR_SAMPLES_CTE},
+top AS (
+    SELECT series, raceId, DriverNumber AS driver_number, max(Speed) AS top_speed
+    FROM car_samples WHERE Speed IS NOT NULL GROUP BY ALL
+),
+at_lap AS (
+    SELECT t.series, t.raceId, t.driver_number, t.top_speed, CAST(min(s.LapNumber) AS INTEGER) AS at_lap
+    FROM top t JOIN car_samples s
+      ON s.series = t.series AND s.raceId = t.raceId AND s.DriverNumber = t.driver_number AND s.Speed = t.top_speed
+    GROUP BY ALL
+)
+SELECT *, CAST(rank() OVER (PARTITION BY series, raceId ORDER BY top_speed DESC) AS INTEGER) AS speed_rank
+FROM at_lap
+"""
+
+DRS_USAGE_SQL = f"""
+WITH {CAR_SAMPLES_CTE}
+SELECT series, raceId, DriverNumber AS driver_number, count(*) AS n_samples,
+       count(*) FILTER (WHERE DRS IN (10, 12, 14)) / count(*) AS open_share,
+       count(*) FILTER (WHERE DRS = 8) / count(*) AS eligible_share
+FROM car_samples GROUP BY ALL
+"""
+
+GEAR_USAGE_SQL = f"""
+WITH {CAR_SAMPLES_CTE},
+per AS (SELECT series, raceId, DriverNumber AS driver_number, nGear AS gear, count(*) AS n_samples FROM car_samples GROUP BY ALL)
+SELECT *, n_samples / sum(n_samples) OVER (PARTITION BY series, raceId, driver_number) AS share FROM per
+"""
