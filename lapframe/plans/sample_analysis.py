@@ -234,3 +234,32 @@ WITH {CAR_SAMPLES_CTE},
 per AS (SELECT series, raceId, DriverNumber AS driver_number, nGear AS gear, count(*) AS n_samples FROM car_samples GROUP BY ALL)
 SELECT *, n_samples / sum(n_samples) OVER (PARTITION BY series, raceId, driver_number) AS share FROM per
 """
+
+TRACE_QUALITY_SQL = """
+WITH laps AS (SELECT * FROM raw_samples WHERE LapNumber IS NOT NULL),
+counts AS (
+    SELECT series, season, RoundNumber, DriverNumber, LapNumber, count(*) AS n_rows
+    FROM laps GROUP BY ALL
+),
+latest AS (
+    SELECT series, season, RoundNumber, DriverNumber, LapNumber, SessionTime, Distance
+    FROM laps
+    QUALIFY row_number() OVER (
+        PARTITION BY series, season, RoundNumber, DriverNumber, LapNumber, SessionTime
+        ORDER BY fetched_at DESC, Distance DESC NULLS LAST) = 1
+),
+staged AS (
+    SELECT *, Distance IS NULL OR isnan(Distance) AS bad,
+           CASE WHEN NOT (Distance IS NULL OR isnan(Distance)) THEN Distance END AS d,
+           SessionTime - lag(SessionTime) OVER (
+               PARTITION BY series, season, RoundNumber, DriverNumber, LapNumber ORDER BY SessionTime) AS gap
+    FROM latest
+)
+SELECT s.series, s.season, s.RoundNumber AS round, s.DriverNumber AS driver_number,
+       CAST(s.LapNumber AS INTEGER) AS lap, any_value(c.n_rows) AS n_rows,
+       count(*) AS n_samples, count(*) FILTER (WHERE bad) AS n_bad_distance,
+       count(DISTINCT d) AS n_distinct_distance, min(d) AS min_distance, max(d) AS max_distance,
+       max(gap) AS max_gap_ms, count(DISTINCT d) >= 10 AS usable
+FROM staged s JOIN counts c USING (series, season, RoundNumber, DriverNumber, LapNumber)
+GROUP BY s.series, s.season, s.RoundNumber, s.DriverNumber, s.LapNumber
+"""
