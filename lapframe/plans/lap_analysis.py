@@ -14,6 +14,7 @@ from lapframe.functions.columns import RACE_KEYS, race_key
 from lapframe.operators import laps as L
 from lapframe.operators import tables as T
 from lapframe.operators.laps import LATEST_LAPS_CTE, latest_laps
+from lapframe.plans.results_analysis import LATEST_RESULTS_CTE
 
 RACE = ["series", "raceId"]
 CAR = RACE + ["driverId"]
@@ -493,3 +494,24 @@ SELECT * FROM (
     FROM clean GROUP BY series, raceId, driverId
 ) WHERE n_laps >= 2
 """
+
+PIT_STRATEGY_SQL = f"""
+WITH {LATEST_LAPS_CTE}, {L.PIT_STOPS_CTE}, {STINT_FIRST_LAPS_CTE}, {LATEST_RESULTS_CTE},
+cars AS (SELECT DISTINCT series, raceId, driverId FROM laps),
+per_stop AS (
+    SELECT series, raceId, driverId, count(*) AS n_stops, list(lap ORDER BY lap) AS stop_laps,
+           sum(duration) AS pit_time
+    FROM stops GROUP BY ALL
+),
+seq AS (
+    SELECT series, raceId, driverId, list(compound ORDER BY stint) AS compounds
+    FROM stint_laps WHERE _nth = 1 GROUP BY ALL
+)
+SELECT c.series, c.raceId, c.driverId, CAST(coalesce(p.n_stops, 0) AS INTEGER) AS n_stops,
+       coalesce(p.stop_laps, []) AS stop_laps, coalesce(q.compounds, []) AS compounds,
+       p.pit_time, r.position
+FROM cars c
+LEFT JOIN per_stop p USING (series, raceId, driverId)
+LEFT JOIN seq q USING (series, raceId, driverId)
+LEFT JOIN results r USING (series, raceId, driverId)
+"""

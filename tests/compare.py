@@ -22,6 +22,13 @@ def duckdb_over(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     # pandas turns SQL NULL into NaN, NaT or NA depending on the column type,
     # and integer columns with NULL into floats; all compare as plain values.
+    # Arrays arrive as numpy arrays or lists; compare them as tuples of plain values.
+    if hasattr(v, "tolist") and not hasattr(v, "item"):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "item") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         v = v.item()
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
