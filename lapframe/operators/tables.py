@@ -56,7 +56,8 @@ def build_drivers(raw_results: DataFrame) -> DataFrame:
     abbreviation, using that race's latest result row; later spellings never
     replace it.
     """
-    first = F.min(F.struct("season", "RoundNumber", "FullName")).alias("_f")
+    # Within that race the smallest name wins; a missing name loses to any name.
+    first = F.min(F.struct("season", "RoundNumber", F.col("FullName").isNull().alias("_no_name"), "FullName")).alias("_f")
     return (
         latest_results(raw_results)
         .where(F.col("Abbreviation").isNotNull())
@@ -181,3 +182,20 @@ SELECT series, raceId, 1 AS sector, 0.0 AS start_distance FROM bounds
 UNION ALL SELECT series, raceId, 2, sector_1 FROM bounds
 UNION ALL SELECT series, raceId, 3, sector_2 FROM bounds
 """
+
+BUILD_DRIVERS_SQL = f"""
+WITH {ELIGIBLE_CTE},
+latest_results AS (
+    SELECT DISTINCT * FROM raw_results
+    QUALIFY fetched_at IS NOT DISTINCT FROM
+        max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber)
+),
+named AS (
+    SELECT x.* FROM latest_results x
+    WHERE x.Abbreviation IS NOT NULL
+      AND EXISTS (SELECT 1 FROM races r
+                  WHERE r.series = x.series AND r.season = x.season AND r.RoundNumber = x.RoundNumber)
+)
+SELECT series, Abbreviation AS driverId, FullName AS driver FROM named
+QUALIFY row_number() OVER (PARTITION BY series, Abbreviation ORDER BY season, RoundNumber, FullName NULLS LAST) = 1
+"""

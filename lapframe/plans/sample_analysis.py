@@ -263,3 +263,59 @@ SELECT s.series, s.season, s.RoundNumber AS round, s.DriverNumber AS driver_numb
 FROM staged s JOIN counts c USING (series, season, RoundNumber, DriverNumber, LapNumber)
 GROUP BY s.series, s.season, s.RoundNumber, s.DriverNumber, s.LapNumber
 """
+
+LATE_DATA_REPORT_SQL = """
+WITH fetches AS (
+    SELECT 'raw_laps' AS table_name, series, season, RoundNumber, fetched_at FROM raw_laps
+    UNION ALL SELECT 'raw_results', series, season, RoundNumber, fetched_at FROM raw_results
+    UNION ALL SELECT 'raw_qualifying', series, season, RoundNumber, fetched_at FROM raw_qualifying
+    UNION ALL SELECT 'raw_samples', series, season, RoundNumber, fetched_at FROM raw_samples
+),
+delays AS (
+    SELECT *, (epoch_us(fetched_at) - epoch_us(min(fetched_at) OVER (
+                  PARTITION BY table_name, series, season, RoundNumber))) / 3.6e9 AS hours
+    FROM fetches
+)
+SELECT table_name, series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+       count(*) AS n_rows, count(*) FILTER (WHERE hours > 24.0) AS n_late, max(hours) AS max_delay_hours
+FROM delays GROUP BY table_name, series, season, RoundNumber
+"""
+
+LAP_SAMPLE_COVERAGE_SQL = """
+WITH lap_keys AS (SELECT DISTINCT series, season, RoundNumber, DriverNumber, LapNumber FROM raw_laps),
+samples AS (
+    SELECT DISTINCT series, season, RoundNumber, DriverNumber, LapNumber, SessionTime
+    FROM raw_samples WHERE LapNumber IS NOT NULL
+),
+cars AS (
+    SELECT series, season, RoundNumber, DriverNumber FROM lap_keys
+    UNION SELECT series, season, RoundNumber, DriverNumber FROM samples
+),
+lap_stats AS (
+    SELECT series, season, RoundNumber, DriverNumber, count(*) AS n_laps,
+           count(*) FILTER (WHERE EXISTS (
+               SELECT 1 FROM samples s WHERE s.series = l.series AND s.season = l.season
+                 AND s.RoundNumber = l.RoundNumber AND s.DriverNumber = l.DriverNumber
+                 AND s.LapNumber = l.LapNumber)) AS n_laps_with_samples
+    FROM lap_keys l GROUP BY ALL
+),
+flagged AS (
+    SELECT s.*, EXISTS (
+        SELECT 1 FROM lap_keys l WHERE l.series = s.series AND l.season = s.season
+          AND l.RoundNumber = s.RoundNumber AND l.DriverNumber = s.DriverNumber
+          AND l.LapNumber = s.LapNumber) AS has_lap
+    FROM samples s
+),
+sample_stats AS (
+    SELECT series, season, RoundNumber, DriverNumber,
+           count(DISTINCT SessionTime) FILTER (WHERE has_lap) AS n_samples,
+           count(DISTINCT SessionTime) FILTER (WHERE NOT has_lap) AS n_orphan_samples
+    FROM flagged GROUP BY ALL
+)
+SELECT c.series, c.season, c.RoundNumber AS round, c.DriverNumber AS driver_number,
+       coalesce(l.n_laps, 0) AS n_laps, coalesce(l.n_laps_with_samples, 0) AS n_laps_with_samples,
+       coalesce(s.n_samples, 0) AS n_samples, coalesce(s.n_orphan_samples, 0) AS n_orphan_samples
+FROM cars c
+LEFT JOIN lap_stats l USING (series, season, RoundNumber, DriverNumber)
+LEFT JOIN sample_stats s USING (series, season, RoundNumber, DriverNumber)
+"""
