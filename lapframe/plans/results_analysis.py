@@ -389,3 +389,23 @@ SELECT series, raceId, driverId,
        q1 - q2 AS q1_to_q2, q2 - q3 AS q2_to_q3
 FROM qualifying
 """
+
+QUALIFYING_TIME_REJECTS_SQL = f"""
+WITH {ELIGIBLE_CTE},
+latest_qualifying AS (
+    SELECT DISTINCT * FROM raw_qualifying
+    QUALIFY fetched_at IS NOT DISTINCT FROM
+        max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber)
+),
+parts AS (
+    SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           Abbreviation AS driverId, 'Q1' AS part, Q1 AS text FROM latest_qualifying
+    UNION ALL SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR),
+           Abbreviation, 'Q2', Q2 FROM latest_qualifying
+    UNION ALL SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR),
+           Abbreviation, 'Q3', Q3 FROM latest_qualifying
+)
+SELECT * FROM parts p
+WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = p.series AND r.raceId = p.raceId)
+  AND trim(text) IS NOT NULL AND trim(text) <> '' AND ({_clock_seconds_sql("text")}) IS NULL
+"""
