@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lapframe.functions.columns import RACE_KEYS, race_key
 from lapframe.operators.dedupe import distinct_ignoring
-from lapframe.operators.laps import latest_laps
+from lapframe.operators.laps import LATEST_LAPS_CTE, latest_laps
 
 # The stewards' message announcing a lap time struck for track limits, e.g.
 # "CAR 18 (ZAR) TIME 1:45.049 DELETED - TRACK LIMITS AT TURN 5 LAP 3 15:05:22".
@@ -155,3 +155,30 @@ LEFT JOIN numbered e
  AND e.period_no = s.period_no AND e.ends
 WHERE s.starts
 """
+
+TRACK_LIMITS_OFFENDERS_SQL = f"""
+WITH {LATEST_LAPS_CTE},
+named AS (
+    SELECT DISTINCT series, season, RoundNumber,
+           regexp_extract(Message, '{DELETED_LAP_PATTERN}', 1) AS DriverNumber,
+           CAST(regexp_extract(Message, '{DELETED_LAP_PATTERN}', 6) AS INTEGER) AS lap
+    FROM raw_race_control WHERE regexp_matches(Message, '{DELETED_LAP_PATTERN}')
+),
+deleted AS (
+    SELECT l.* FROM latest_laps l
+    WHERE coalesce(l.Deleted, false)
+       OR EXISTS (SELECT 1 FROM named n
+                  WHERE n.series = l.series AND n.season = l.season AND n.RoundNumber = l.RoundNumber
+                    AND n.DriverNumber = l.DriverNumber AND n.lap = l.LapNumber)
+),
+counts AS (
+    SELECT series, season, DriverNumber, count(*) AS n_deleted, count(DISTINCT RoundNumber) AS n_races
+    FROM deleted GROUP BY ALL
+),
+names AS (
+    SELECT series, season, DriverNumber, Driver FROM deleted
+    QUALIFY row_number() OVER (PARTITION BY series, season, DriverNumber ORDER BY fetched_at DESC, Driver) = 1
+)
+SELECT c.series, c.season, c.DriverNumber AS driver_number, n.Driver AS driverId, c.n_deleted, c.n_races
+FROM counts c JOIN names n USING (series, season, DriverNumber)
+"""
