@@ -35,7 +35,7 @@ from lapframe.warehouse.storage import freeze
 #: How byte-level vocabularies split a text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The fast encoder's time grows with the square of an unbroken run's length.
-_LONG_RUN = re.compile(r"\S{2000}|\s{2000}")
+_LONG_RUNS = re.compile(r"\S{2000}"), re.compile(r"\s{2000}")
 
 
 class TextIds:
@@ -59,11 +59,9 @@ class TextIds:
         self.fast = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def __call__(self, text: str) -> np.ndarray:
-        if _LONG_RUN.search(text):
-            ids = self.exact.encode(text, add_special_tokens=False).ids
-        else:
-            ids = self.fast.encode(text, allowed_special="all")
-        return np.array(ids, dtype="<u4")
+        if len(text) >= 2000 and any(run.search(text) for run in _LONG_RUNS):
+            return np.array(self.exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return self.fast.encode_to_numpy(text, allowed_special="all")
 
 
 def tokenize_pieces(
