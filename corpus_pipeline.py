@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapframe.llm import jobs, line_dedup, mixing, packing, simhash, toxicity
+from lapframe.llm import jobs, line_dedup, mixing, packing, simhash
 from lapframe.llm.common import documents
 from lapframe.warehouse.storage import fresh_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that a model fitted on the folder's labels takes for toxic."""
-    model = toxicity.ToxicityModel(jobs.labelled_texts(spark, sf_dir))
-    return model.score(docs).filter(F.col("score") < jobs.TOXIC).select(*docs.columns)
+    scored = jobs.toxicity_model(spark, sf_dir).score(docs)
+    return scored.filter(F.col("score") < jobs.TOXIC).select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

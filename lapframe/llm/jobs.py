@@ -45,11 +45,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(documents(spark, folder)).drop("places")
 
 
-def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with a toxicity label that may be learned from; a third of the ids is held out."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("toxic").alias("label"))
-    texts = documents(spark, folder).select("doc_id", "text")
-    return texts.join(labels.filter(~held_out()), "doc_id").withColumnRenamed("doc_id", "id")
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """A model learned from the folder's labels, but for the held-out third of the ids."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~held_out())
+    texts = documents(spark, folder).select(F.col("doc_id").alias("id"), "text")
+    return toxicity.ToxicityModel(labels.select(F.col("doc_id").alias("id"), F.col("toxic").alias("label")), texts)
 
 
 def held_out(id_column: str = "doc_id") -> Column:
@@ -60,7 +60,7 @@ def held_out(id_column: str = "doc_id") -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and prediction of every document."""
     texts = documents(spark, folder).select("doc_id", "text")
-    scores = toxicity.ToxicityModel(labelled_texts(spark, folder)).score(texts)
+    scores = toxicity_model(spark, folder).score(texts)
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 

@@ -135,20 +135,18 @@ def learn_lexicon(training: DataFrame) -> dict[str, float]:
 class ToxicityModel:
     """A fitted lexicon, trees and calibration.
 
-    ``training`` has ``id``, ``text`` and ``label`` (0 or 1, other rows are left out). At most
-    ``max_texts`` of its rows are used, chosen by a hash of the id. Without both labels among
-    them there is nothing to learn, and every text scores the share of toxic labels.
+    ``labels`` has ``id`` and ``label`` (0 or 1, other rows are left out), ``texts`` has ``id`` and ``text``. At most
+    ``max_texts`` labels are used, chosen by a hash of the id before any text is read. Without both
+    labels among them there is nothing to learn, and every text scores the share of toxic labels.
     """
 
-    def __init__(self, training: DataFrame, max_texts: int = MAX_TRAINING_TEXTS):
+    def __init__(self, labels: DataFrame, texts: DataFrame, max_texts: int = MAX_TRAINING_TEXTS):
         self.lexicon: dict[str, float] = {}
         self.trees = self.calibration = None
-        draw = F.xxhash64(F.col("id"), F.lit("training"))
-        labelled = training.filter("label in (0, 1)").select("id", F.col("label").cast("double").alias("label"), "text")
-        chosen = labelled.select("id", draw.alias("draw")).distinct().orderBy("draw").limit(max_texts)
-        sample = freeze(
-            labelled.join(F.broadcast(freeze(chosen)), "id").select("draw", "label", text_of().alias("text"))
-        )
+        draw = F.xxhash64(F.col("id"), F.lit("training")).alias("draw")
+        usable = labels.filter("label in (0, 1) and id is not null").groupBy("id").agg(F.max("label").cast("double").alias("label"))
+        chosen = freeze(usable.select("id", "label", draw).orderBy("draw").limit(max_texts))
+        sample = freeze(texts.join(F.broadcast(chosen), "id").select("draw", "label", text_of().alias("text")))
         share = sample.agg(F.avg("label")).first()[0]
         self.share = float(share or 0.0)
         if not 0 < self.share < 1:
