@@ -111,7 +111,7 @@ def telemetry_map_view(
     spark: SparkSession, folder: str, season: int = 2026, as_of: str | datetime | None = None, view: str = "telemetry_map_view"
 ) -> DataFrame:
     """Track-map dataset of one season's finished races, sorted, and published as a view."""
-    feeds = _gated(spark, folder, DEFAULT_SEASONS, as_of)
+    feeds = _gated(spark, folder, [season], as_of)
     out = TM.telemetry_map_view(feeds.telemetry(), feeds.races_table(), season, as_of)
     out.createOrReplaceTempView(view)
     return out
@@ -155,6 +155,18 @@ def tire_degradation(spark: SparkSession, folder: str, min_laps: int = 3) -> Dat
     return LA.tire_degradation(all_laps(spark, folder), min_laps)
 
 
+def stint_tyre_offsets(spark: SparkSession, folder: str, min_laps: int = 3) -> DataFrame:
+    """Tyre age at each stint's start, and its degradation line on a new set."""
+    return LA.stint_tyre_offsets(raw.scan_laps(spark, folder), min_laps)
+
+
+def sprint_results(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Write the sprint results table, kept apart from the race results, and return it."""
+    table = f"{warehouse or storage.fresh_folder(spark, 'sprints')}/sprint_results"
+    T.sprint_results(raw.scan_session_results(spark, folder)).write.mode("overwrite").parquet(table)
+    return spark.read.parquet(table)
+
+
 def tire_stints(spark: SparkSession, folder: str) -> DataFrame:
     """Compound, first and last lap and length of every stint."""
     return LA.tire_stints(all_laps(spark, folder))
@@ -527,7 +539,7 @@ def stream_samples_ingest(spark: SparkSession, folder: str, root: str | None = N
 
 def lap_time_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted lap time of every even-numbered clean lap, from a model fitted on the odd ones."""
-    return MD.lap_time_model(clean_laps(spark, folder), all_laps(spark, folder))
+    return MD.lap_time_model(clean_laps(spark, folder))
 
 
 def pit_stop_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,42 +1,33 @@
 """Keeping one current version of each keyed row.
 
 The feeds are append-only: a later ``fetched_at`` for the same key is a
-correction, and exact repeats happen. ``latest_rows`` keeps one row per key as a
-plain hash aggregate over ``max(struct(fetched_at, ...))``. That aggregate is
-partial on the map side (repeats collapse before the shuffle), needs no sort,
-and breaks ties between equal fetch times deterministically by the remaining
-columns.
+correction, and exact repeats happen. ``latest_rows`` keeps one row per key by
+taking every column where ``fetched_at`` is greatest. Repeats collapse before the
+shuffle, and for feeds of numbers, such as car samples, this is a hash aggregate
+without a sort. All columns see the rows in one order, so they come from the same row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: str, agg) -> DataFrame:
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys and c != order]
-    packed = agg(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_v")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [order] + rest]).select(*df.columns)
+def _pick(df: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]) -> DataFrame:
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*(pick(c, order).alias(c) for c in rest)).select(*df.columns)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value."""
-    return _pick(df, keys, order, F.max)
+    return _pick(df, keys, order, F.max_by)
 
 
 def earliest_rows(df: DataFrame, keys: Sequence[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the smallest ``order`` value."""
-    return _pick(df, keys, order, F.min)
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Remove duplicates over the given (or all) columns."""
-    return (df.select(*cols) if cols else df).distinct()
+    return _pick(df, keys, order, F.min_by)
 
 
 def distinct_ignoring(df: DataFrame, ignore: Sequence[str]) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from lapframe.functions.columns import DEFAULT_SEASONS, RACE_KEYS, as_of_ntz, race_key
 from lapframe.operators.dedupe import latest_rows
-from lapframe.operators.joins import checked_join
 
 
 def current_events(schedule: DataFrame) -> DataFrame:
@@ -87,17 +86,6 @@ def eligible_races(
     return races_with_laps(eligible_schedule(schedule, seasons, as_of), laps)
 
 
-def restrict_to_races(df: DataFrame, races: DataFrame) -> DataFrame:
-    """Keep rows of a raw feed whose race is in ``races`` (a semi-join on the race key).
-
-    The race list is one row per race, far smaller than any feed, so it is
-    broadcast once its size is checked and the feed is filtered where it is
-    scanned, without shuffling the feed. A list past the broadcast limit falls
-    back to a shuffle join.
-    """
-    return checked_join(df, races.select(*RACE_KEYS).distinct(), RACE_KEYS, "left_semi")
-
-
 def pending_races(
     schedule: DataFrame,
     laps: DataFrame,

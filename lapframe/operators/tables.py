@@ -49,6 +49,36 @@ def build_results(raw_results: DataFrame) -> DataFrame:
     return results_frame(raw_results).select("series", "raceId", "driverId", "position", "points")
 
 
+def sprint_results(session_results: DataFrame) -> DataFrame:
+    """Grid, position and points of every sprint entrant, non-starters included.
+
+    The session's name counts whatever its case and surrounding blanks; races and sprint qualifying are left out.
+    """
+    sprints = session_results.where(F.lower(F.trim("SessionType")) == "sprint").drop("SessionType")
+    return results_frame(sprints).select(
+        "series",
+        "raceId",
+        F.col("DriverNumber").alias("driver_number"),
+        "driverId",
+        "grid",
+        "position",
+        "points",
+        "status",
+    )
+
+
+SPRINT_RESULTS_SQL = """
+SELECT DISTINCT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+       DriverNumber AS driver_number, Abbreviation AS driverId,
+       CAST(CASE WHEN isnan(GridPosition) THEN NULL ELSE GridPosition END AS INTEGER) AS grid,
+       CAST(CASE WHEN isnan(Position) THEN NULL ELSE Position END AS INTEGER) AS position,
+       Points AS points, Status AS status
+FROM raw_session_results
+WHERE lower(trim(SessionType)) = 'sprint'
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY series, season, RoundNumber, DriverNumber)
+"""
+
+
 def build_drivers(raw_results: DataFrame) -> DataFrame:
     """One row per championship and abbreviation, with the first full name loaded.
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.functions.columns import RACE_KEYS, as_of_date, race_key
-from lapframe.operators.joins import DEFAULT_BROADCAST_ROWS, checked_join
 from lapframe.operators.laps import latest_laps, pick_fastest_lap
 from lapframe.operators.resample import (
     DEFAULT_MIN_SAMPLES,
@@ -32,10 +31,10 @@ TELEMETRY_COLUMNS = [
 ]
 
 
-def lap_samples(samples: DataFrame, chosen: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def lap_samples(samples: DataFrame, chosen: DataFrame) -> DataFrame:
     """Samples of the chosen laps only, with the chosen lap's driver abbreviation."""
     cars = samples.where(F.col("LapNumber").isNotNull())
-    return checked_join(cars, chosen.select(*TRACE_KEYS, "Driver"), TRACE_KEYS, "inner", broadcast_rows)
+    return cars.join(chosen.select(*TRACE_KEYS, "Driver"), TRACE_KEYS)
 
 
 def resample_traces(
@@ -62,14 +61,13 @@ def build_telemetry(
     step: float = DEFAULT_STEP,
     min_samples: int = DEFAULT_MIN_SAMPLES,
     origin: float | None = None,
-    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
     """Each car's fastest lap of each race resampled onto a distance grid.
 
     One row per race, driver and grid point; each trace appears once.
     """
     chosen = pick_fastest_lap(latest_laps(raw_laps))
-    samples = lap_samples(raw_samples, chosen, broadcast_rows)
+    samples = lap_samples(raw_samples, chosen)
     keys = TRACE_KEYS + ["Driver"]
     grid = resample_traces(samples, keys, step, origin, min_samples)
     return grid.select(

@@ -18,7 +18,6 @@ from lapframe.operators import laps as L
 from lapframe.operators import schedule as S
 from lapframe.operators import tables as T
 from lapframe.operators import telemetry as TM
-from lapframe.operators.joins import maybe_broadcast
 from lapframe.sources import raw
 
 
@@ -29,9 +28,7 @@ class GatedFeeds:
         self.spark = spark
         self.folder = folder
         self.races = races
-        # The race list is size-checked once and the same (usually broadcast)
-        # key list then restricts every feed at its scan.
-        self.race_keys = maybe_broadcast(races.select(*RACE_KEYS).distinct())
+        self.race_keys = races.select(*RACE_KEYS).distinct()
 
     @classmethod
     def eligible(
@@ -79,7 +76,8 @@ class GatedFeeds:
         return T.qualifying_time_rejects(self.feed("raw_qualifying"))
 
     def telemetry(self, **kw) -> DataFrame:
-        return TM.build_telemetry(self.feed("raw_laps"), self.feed("raw_samples"), **kw)
+        # The chosen laps restrict the samples; a join on the race alone would shuffle them once more.
+        return TM.build_telemetry(self.feed("raw_laps"), raw.scan_samples(self.spark, self.folder), **kw)
 
     def pit_stops(self) -> DataFrame:
         return L.build_pit_stops(self.feed("raw_laps"))

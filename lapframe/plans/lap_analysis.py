@@ -79,6 +79,26 @@ def tire_stints(laps: DataFrame) -> DataFrame:
     return per.select(*CAR, "stint", F.col("_first.compound").alias("compound"), "first_lap", "last_lap", "n_laps")
 
 
+def stint_tyre_offsets(raw_laps: DataFrame, min_laps: int = 3) -> DataFrame:
+    """Tyre age at the first lap of each stint, and the stint's degradation line moved to a new set.
+
+    If the first lap has no tyre age, the stint's first lap that has one gives it, less the laps in between.
+    """
+    tyre_life = F.when(~F.isnan("TyreLife"), F.col("TyreLife"))
+    laps = latest_laps(raw_laps).select(*L.lap_columns(), tyre_life.alias("tyre_life"))
+    aged = F.when(F.col("tyre_life").isNotNull(), F.col("lap"))
+    stints = laps.where(F.col("stint").isNotNull()).groupBy(*CAR, "stint").agg(
+        F.min("lap").alias("first_lap"), F.min(aged).alias("_lap"), F.min_by("tyre_life", aged).alias("_age")
+    )
+    age = (F.col("_age") - (F.col("_lap") - F.col("first_lap"))).cast("int")
+    fits = tire_degradation(laps.drop("tyre_life"), min_laps).select(*CAR, "stint", "slope", "intercept")
+    offsets = stints.withColumn("tyre_age", age).withColumn("laps_before", F.col("tyre_age") - 1)
+    return offsets.join(fits, [*CAR, "stint"], "left").select(
+        *CAR, "stint", "first_lap", "tyre_age", "laps_before", "slope",
+        (F.col("intercept") - F.col("slope") * F.col("laps_before")).alias("new_tyre_time"),
+    )
+
+
 def tire_degradation(laps: DataFrame, min_laps: int = 3) -> DataFrame:
     """Least-squares line of lap time against laps since the stint began.
 

@@ -12,95 +12,79 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapframe.functions.columns import race_key
-from lapframe.operators.joins import checked_join
 from lapframe.plans.sample_analysis import car_samples
+from lapframe.warehouse.storage import freeze
 
 CAR = ["series", "raceId", "driverId"]
 
 
-def lap_time_model(clean: DataFrame, laps: DataFrame | None = None) -> DataFrame:
+#: Predicted when no lap at all can be learned from, in seconds.
+TYPICAL_LAP = 90.0
+
+
+def lap_time_model(clean: DataFrame) -> DataFrame:
     """Fit lap time on odd-numbered clean laps and predict the even-numbered ones.
 
-    A fixed-effects linear model: each car (driver in a race) has its own
-    level, and all cars share one slope on lap number (fuel burn, track
-    evolution) and one on tyre age. The slopes come from the within-car
-    deviations of the training laps, pooled over every car, so a car with
-    two training laps still borrows a well-estimated trend. A car without
-    training laps falls back to its race's level, then to the overall one;
-    when no clean lap trains at all, the odd-numbered timed laps of ``laps``
-    (the laps table) give the level, so a prediction always exists.
-    The fit is a handful of global sums (closed-form least squares), so it
-    runs as one aggregation however many laps there are.
+    Around the race's mean, lap time follows one slope on lap number (fuel burn, track
+    evolution) and one on tyre age. Both are fitted by least squares over deviations
+    from each car's own means, so that fast cars on old tyres do not bend them. What is left gives each car an effect, and then each compound
+    of the race. An effect of few laps is drawn towards zero, so a car with a single
+    training lap does not carry that lap's chance into its predictions.
     """
+    race, car, tyre = CAR[:2], CAR, [*CAR[:2], "compound"]
     x = clean.select(
-        *CAR,
-        "lap",
-        "lap_time",
-        F.col("lap").cast("double").alias("_l"),
-        F.col("tyre_life").cast("double").alias("_a"),
+        *CAR, "compound", "lap", "lap_time", F.col("lap").cast("double").alias("_l"), F.col("tyre_life").cast("double").alias("_a")
     )
     train = x.where(F.col("lap") % 2 == 1)
-    test = x.where(F.col("lap") % 2 == 0)
-    car = train.groupBy(*CAR).agg(
-        F.avg("lap_time").alias("_my"), F.avg("_l").alias("_ml"), F.avg("_a").alias("_ma")
-    )
-    dev = train.join(car, CAR, "inner").select(
-        (F.col("lap_time") - F.col("_my")).alias("y"),
-        (F.col("_l") - F.col("_ml")).alias("l"),
-        F.coalesce(F.col("_a") - F.col("_ma"), F.lit(0.0)).alias("a"),
-    )
-    sums = dev.agg(
-        F.sum(F.col("l") * F.col("l")).alias("ll"),
-        F.sum(F.col("a") * F.col("a")).alias("aa"),
-        F.sum(F.col("l") * F.col("a")).alias("la"),
-        F.sum(F.col("l") * F.col("y")).alias("ly"),
-        F.sum(F.col("a") * F.col("y")).alias("ay"),
-    )
+    means = train.groupBy(*race).agg(F.avg("lap_time").alias("_my"), F.avg("_l").alias("_ml"), F.avg("_a").alias("_ma"))
+
+    def deviations(laps: DataFrame) -> DataFrame:
+        l, a = F.col("_l") - F.col("_ml"), F.coalesce(F.col("_a") - F.col("_ma"), F.lit(0.0))
+        return laps.join(means, race, "left").withColumns({"l": l, "a": a, "y": F.col("lap_time") - F.col("_my")})
+
+    products = [F.sum(F.col(p[0]) * F.col(p[1])).alias(p) for p in ("ll", "aa", "la", "ly", "ay")]
+    own = Window.partitionBy(*car)
+    within = deviations(train).select(*((F.col(c) - F.avg(c).over(own)).alias(c) for c in ("l", "a", "y")))
+    sums = within.agg(*products)
     det = F.col("ll") * F.col("aa") - F.col("la") * F.col("la")
-    ok = F.abs(det) > F.lit(1e-9) * (F.col("ll") * F.col("aa") + F.lit(1e-12))
-    one_l = F.when(F.col("ll") > 0, F.col("ly") / F.col("ll")).otherwise(F.lit(0.0))
-    coef = sums.select(
-        F.when(ok, (F.col("aa") * F.col("ly") - F.col("la") * F.col("ay")) / det).otherwise(one_l).alias("_bl"),
-        F.when(ok, (F.col("ll") * F.col("ay") - F.col("la") * F.col("ly")) / det).otherwise(F.lit(0.0)).alias("_ba"),
+    ok = det > F.lit(1e-9) * F.col("ll") * F.col("aa")
+    slopes = sums.select(
+        F.when(ok, (F.col("aa") * F.col("ly") - F.col("la") * F.col("ay")) / det).alias("_bl"),
+        F.when(ok, (F.col("ll") * F.col("ay") - F.col("la") * F.col("ly")) / det).alias("_ba"),
     ).na.fill(0.0)
-    race = train.groupBy("series", "raceId").agg(
-        F.avg("lap_time").alias("_ry"), F.avg("_l").alias("_rl"), F.avg("_a").alias("_ra")
-    )
-    overall = train.agg(F.avg("lap_time").alias("_gy"), F.avg("_l").alias("_gl"), F.avg("_a").alias("_ga"))
-    t = test.join(car, CAR, "left").join(race, ["series", "raceId"], "left").crossJoin(F.broadcast(coef)).crossJoin(
-        F.broadcast(overall)
-    )
-    level = F.coalesce("_my", "_ry", "_gy")
-    mean_l = F.coalesce("_ml", "_rl", "_gl")
-    mean_a = F.coalesce("_ma", "_ra", "_ga")
-    pred = (
-        level
-        + F.col("_bl") * (F.col("_l") - mean_l)
-        + F.col("_ba") * F.coalesce(F.col("_a") - mean_a, F.lit(0.0))
-    )
-    if laps is not None:
-        odd = laps.where((F.col("lap") % 2 == 1) & F.col("lap_time").isNotNull())
-        t = t.join(odd.groupBy(*CAR).agg(F.avg("lap_time").alias("_fc")), CAR, "left").join(
-            odd.groupBy("series", "raceId").agg(F.avg("lap_time").alias("_fr")), ["series", "raceId"], "left"
-        ).crossJoin(F.broadcast(odd.agg(F.avg("lap_time").alias("_fg"))))
-        pred = F.coalesce(pred, F.col("_fc"), F.col("_fr"), F.col("_fg"))
-    return t.select(*CAR, "lap", F.coalesce(pred, F.col("_gy")).alias("predicted"))
+
+    def with_trend(laps: DataFrame) -> DataFrame:
+        trend = F.col("_bl") * F.col("l") + F.col("_ba") * F.col("a")
+        return deviations(laps).crossJoin(F.broadcast(slopes)).withColumn("_trend", trend)  # one row of slopes
+
+    def effect(rest: Column, drawn: float, name: str) -> Column:
+        return (F.sum(rest) / (F.count(F.lit(1)) + F.lit(drawn))).alias(name)
+
+    left = with_trend(train).withColumn("_rest", F.col("y") - F.col("_trend"))
+    cars = left.groupBy(*car).agg(effect(F.col("_rest"), 0.3, "_car"))
+    tyres = left.join(cars, car).groupBy(*tyre).agg(effect(F.col("_rest") - F.col("_car"), 5.0, "_tyre"))
+    test = with_trend(x.where(F.col("lap") % 2 == 0)).join(cars, car, "left").join(tyres, tyre, "left")
+    overall = F.broadcast(train.agg(F.avg("lap_time").alias("_all")))
+    parts = F.coalesce("_trend", F.lit(0.0)) + F.coalesce("_car", F.lit(0.0)) + F.coalesce("_tyre", F.lit(0.0))
+    predicted = F.coalesce("_my", "_all", F.lit(TYPICAL_LAP)) + parts
+    return test.crossJoin(overall).select(*CAR, "lap", predicted.alias("predicted"))
 
 
 def pit_stop_forecast(laps: DataFrame, stops: DataFrame) -> DataFrame:
     """Chance that a driver pits at the end of each lap, from tyre age, compound and race progress.
 
-    A logistic regression on every timed lap with a known stint: the label is
+    A logistic regression on every lap (laps without a stint number count as one
+    stint of their own): the label is
     whether the lap is an in-lap. Tyre age is laps since the stint began;
     progress is the lap over the race's last lap.
     """
     stint = Window.partitionBy(*CAR, "stint")
     race = Window.partitionBy("series", "raceId")
-    base = laps.where(F.col("stint").isNotNull()).select(
+    base = laps.select(
         *CAR,
         "lap",
         F.coalesce("compound", F.lit("NONE")).alias("tyre"),
@@ -186,10 +170,13 @@ def driving_style_clusters(telemetry: DataFrame, k: int = 4, seed: int = 7) -> D
         F.avg("speed").alias("avg_speed"),
     )
     corners = minima.where("_min").groupBy(*CAR).agg(F.avg("speed").alias("min_corner_speed"))
-    feats = feats.join(corners, CAR, "left").na.fill(0.0, ["min_corner_speed"])
+    # A channel that a car never reported counts as the mean of the others, so no driver is left out.
+    feats = feats.join(corners, CAR, "left")
+    known = {c: F.coalesce(F.nanvl(c, F.lit(None)), F.avg(F.nanvl(c, F.lit(None))).over(Window.partitionBy()), F.lit(0.0)) for c in STYLE_FEATURES}
+    feats = freeze(feats.withColumns(known))  # small: one row per driver and race, read by every fitting step
     pipe = Pipeline(
         stages=[
-            VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw_features", handleInvalid="skip"),
+            VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw_features"),
             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
             KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed),
         ]
@@ -212,24 +199,23 @@ def telemetry_anomalies(
       slow samples are not flagged, since safety cars and pit laps are slow;
     - ``stuck_speed``: the same speed for ``stuck_run`` samples in a row while
       the car moves on.
-    The per-stretch profile is one row per race and stretch, joined back
-    after a size check.
+    The per-stretch profile is one row per race and stretch. A sample without
+    a distance has no profile, but its channels are checked like any other's.
     """
-    s = car_samples(raw_samples).withColumn("raceId", race_key())
-    good = s.where(F.col("Distance").isNotNull() & ~F.isnan("Distance")).withColumn(
-        "_b", F.floor(F.col("Distance") / F.lit(bucket))
+    s = car_samples(raw_samples).withColumns(
+        {"raceId": race_key(), "_b": F.floor(F.nanvl("Distance", F.lit(None)) / F.lit(bucket))}
     )
-    prof = good.groupBy("series", "raceId", "_b").agg(
+    prof = s.where(F.col("_b").isNotNull()).groupBy("series", "raceId", "_b").agg(
         F.percentile_approx("Speed", [0.25, 0.5, 0.75], 1000).alias("_q")
     )
-    flagged = checked_join(good, prof, ["series", "raceId", "_b"], "left")
+    flagged = s.join(prof, ["series", "raceId", "_b"], "left")
     lap = Window.partitionBy("series", "raceId", "DriverNumber", "LapNumber").orderBy("SessionTime")
     run = lap.rowsBetween(-(stuck_run - 1), 0)
     flagged = flagged.withColumn("_same", F.max("Speed").over(run) == F.min("Speed").over(run)).withColumn(
         "_moved", (F.max("Distance").over(run) - F.min("Distance").over(run)) > 20.0
     ).withColumn("_cnt", F.count(F.lit(1)).over(run))
 
-    def accel(other_speed: F.Column, other_time: F.Column) -> F.Column:
+    def accel(other_speed: Column, other_time: Column) -> Column:
         # km/h to m/s over the time step in ms; NULL at the ends of a lap.
         dt = F.abs(F.col("SessionTime") - other_time) / F.lit(1000.0)
         return F.abs(F.col("Speed") - other_speed) / F.lit(3.6) / F.when(dt > 0, dt)

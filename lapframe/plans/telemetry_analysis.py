@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lapframe.functions.columns import RACE_KEYS, ms_to_seconds, race_key
 from lapframe.operators.dedupe import latest_rows
-from lapframe.operators.joins import checked_join
 from lapframe.operators.laps import latest_laps, valid_timed
 from lapframe.operators.resample import clean_axis, latest_per_sample
 
@@ -30,7 +29,7 @@ def speed_analysis(telemetry: DataFrame, sectors: DataFrame) -> DataFrame:
     a NULL sector.
     """
     starts = sectors.groupBy(*RACE).agg(F.array_sort(F.collect_list(F.struct("start_distance", "sector"))).alias("_s"))
-    t = checked_join(telemetry, starts, RACE, "left")
+    t = telemetry.join(starts, RACE, "left")
     below = F.filter(F.coalesce("_s", F.array()), lambda s: s["start_distance"] <= F.col("distance"))
     sector = F.when(F.size(below) > 0, F.element_at(below, -1)["sector"])
     staged = t.select(*CAR, sector.alias("sector"), "speed")
@@ -142,7 +141,7 @@ def corner_speeds(telemetry: DataFrame, corners: DataFrame, radius: float = 50.0
 def minisector_dominance(telemetry: DataFrame, n: int = 25) -> DataFrame:
     """Fastest driver in each of ``n`` equal minisectors of the race's greatest grid distance."""
     length = telemetry.groupBy(*RACE).agg(F.max("distance").alias("_L"))
-    t = checked_join(telemetry, length, RACE, "inner")
+    t = telemetry.join(length, RACE)
     ms = F.least(F.floor(F.lit(n) * F.col("distance") / F.col("_L")), F.lit(n - 1)).cast("int")
     per = t.groupBy(*RACE, ms.alias("minisector"), "driverId").agg(F.avg("speed").alias("_v"))
     best = per.groupBy(*RACE, "minisector").agg(
@@ -175,7 +174,7 @@ def sector_times(raw_laps: DataFrame, raw_samples: DataFrame, raw_circuits: Data
     laps = latest_laps(raw_laps).where(F.col("LapTime").isNotNull())
     bounds = latest_rows(raw_circuits, RACE_KEYS).select(*RACE_KEYS, F.col("sector_1").alias("_b2"), F.col("sector_2").alias("_b3"))
     keys = laps.select(*TRACE_KEYS)
-    s = checked_join(raw_samples.where(F.col("LapNumber").isNotNull()), keys, TRACE_KEYS, "left_semi")
+    s = raw_samples.where(F.col("LapNumber").isNotNull()).join(keys, TRACE_KEYS, "left_semi")
     s = latest_per_sample(s, TRACE_KEYS)
     kept, w = clean_axis(s.select(*TRACE_KEYS, "Distance", "Time", "SessionTime"), TRACE_KEYS)
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -187,7 +186,7 @@ def sector_times(raw_laps: DataFrame, raw_samples: DataFrame, raw_circuits: Data
         ms_to_seconds(F.lead("Time").over(w)).alias("_t1"),
         F.count(F.lit(1)).over(whole).alias("_n"),
     ).where(F.col("_n") >= 2)
-    seg = checked_join(seg, bounds, RACE_KEYS, "inner")
+    seg = seg.join(bounds, RACE_KEYS)
 
     def t_at(b: str) -> F.Column:
         bb, d0, d1, t0, t1 = F.col(b), F.col("_d0"), F.col("_d1"), F.col("_t0"), F.col("_t1")

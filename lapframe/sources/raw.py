@@ -27,8 +27,8 @@ def read_feed(spark: SparkSession, folder: str, name: str, *, optional: bool = F
     schema = RAW[name]
     try:
         return spark.read.schema(schema).parquet(feed_path(folder, name))
-    except AnalysisException:
-        if not optional:
+    except AnalysisException as error:
+        if not optional or error.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
 
@@ -48,11 +48,6 @@ def scan_results(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed(spark, folder, "raw_results")
 
 
-def scan_race_session(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """A race session's laps and classification, as two typed scans."""
-    return scan_laps(spark, folder), scan_results(spark, folder)
-
-
 def scan_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Car telemetry samples: the only large input."""
     return read_feed(spark, folder, "raw_samples")
@@ -71,3 +66,8 @@ def scan_qualifying(spark: SparkSession, folder: str) -> DataFrame:
 def scan_race_control(spark: SparkSession, folder: str) -> DataFrame:
     """Race control messages; empty if absent."""
     return read_feed(spark, folder, "raw_race_control", optional=True)
+
+
+def scan_session_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Classifications of every session of a round, sprints included."""
+    return read_feed(spark, folder, "raw_session_results")

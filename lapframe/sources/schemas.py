@@ -70,6 +70,8 @@ RAW_RESULTS = _schema(
     ("fetched_at", TimestampType()),
 )
 
+RAW_SESSION_RESULTS = _schema(*_RACE, ("SessionType", StringType()), *((f.name, f.dataType) for f in RAW_RESULTS[len(_RACE) :]))
+
 RAW_QUALIFYING = _schema(
     *_RACE,
     ("DriverNumber", StringType()),
@@ -137,6 +139,7 @@ RAW = {
     "raw_schedule": RAW_SCHEDULE,
     "raw_laps": RAW_LAPS,
     "raw_results": RAW_RESULTS,
+    "raw_session_results": RAW_SESSION_RESULTS,
     "raw_qualifying": RAW_QUALIFYING,
     "raw_circuits": RAW_CIRCUITS,
     "raw_race_control": RAW_RACE_CONTROL,

@@ -1,8 +1,8 @@
 """Where jobs keep their tables, and how a race's rows are replaced.
 
 Scratch and job tables live under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), read from the session. Only when the session has
-none (a local run or a test) is a private temporary folder created and set.
+(``spark.checkpoint.dir``), read from the session. A local session without one
+gets a private temporary folder; on a cluster it must be set.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ RACE_PARTITION = ["series", "raceId"]
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a private one only if none is configured."""
+    """The session's checkpoint folder. A local session may do without; a cluster raises ValueError."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="lapframe-checkpoints-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
@@ -48,7 +50,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table in its declared column order (partition columns come back last)."""
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 
