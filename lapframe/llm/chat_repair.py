@@ -117,7 +117,7 @@ def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> Da
         conversations.select(chat, at, turn.alias("given")).distinct()
         .groupBy("chat", "stretch")
         .agg(F.sort_array(F.collect_list("given")).alias("given"))
-    )
+    )
 
     @F.pandas_udf("array<double>")
     def costs(numbers: pd.Series) -> pd.Series:

@@ -220,7 +220,7 @@ def scan_licenses(documents: DataFrame, id_column: str = "doc_id", text_column:
                     len(split), len(base), base[0][0] if base else None, base[-1][0] if base else None,
                     ",".join(sorted(labels)), ",".join(sorted(labels | {x["label"] for x in found})),
                     max([0.6 * bool(base), *(r.weight for *_, r in hits)]), found,
-                ))
+                ))
             columns = list(zip(*rows, strict=True)) or [()] * 8
             place = pa.list_(pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
             types = [pa.int64()] * 4 + [pa.string()] * 2 + [pa.float64(), place]

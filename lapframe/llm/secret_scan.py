@@ -55,7 +55,7 @@ KINDS = [
     Kind("random", r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", SECRET, True, (), "[A-Za-z0-9+/]{40}"),
     Kind("endpoint", r"""\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""", ENDPOINT, True, ("://",)),
     Kind("blank", r"\n[\x20\t\r]*(?=\n)", BREAK, True),
-]
+]
 
 
 def _may_have(kind: Kind) -> Column:
@@ -102,7 +102,7 @@ def secret_parts(documents: DataFrame) -> DataFrame:
 
 def link_weak_parts(parts: DataFrame, reach: int = 300) -> DataFrame:
     """The weak parts that have a complement starting at most ``reach`` characters away in their scope."""
-    by_kind = lambda values: F.get(F.array(*(F.lit(v) for v in values)), F.col("kind"))
+    by_kind = lambda values: F.get(F.array(*(F.lit(v) for v in values)), F.col("kind"))
     earlier = Window.partitionBy("key").orderBy("start", F.desc("kind"))
     scoped = parts.select(
         "*",

@@ -40,7 +40,7 @@ _DISGUISED = re.compile(r"[^\W\d_][@$*!013457]+[^\W\d_]")
 FEATURES = [
     "strong_rate", "weak_rate", "distinct_hits", "most_surprising", "near_second_person",
     "second_person_rate", "capital_share", "shouted_rate", "exclamation_rate", "punctuation_share", "disguised_rate",
-]
+]
 
 
 def terms_of(word: str) -> list[str]:
@@ -90,7 +90,7 @@ def features_of(text: str, lexicon: dict[str, float]) -> list[float]:
         strong / n, weak / n, float(min(len(seen), 20)), max(seen.values(), default=0.0), near / n, second / n,
         len(_CAPITAL.findall(text)) / letters, shouted / n, text.count("!") / n,
         sum(map(text.count, ".,;:!?")) / letters, disguised / n,
-    ]
+    ]
 
 
 def with_features(texts: DataFrame, lexicon: dict[str, float]) -> DataFrame:
