@@ -1,10 +1,11 @@
 """Keeping one current version of each keyed row.
 
 The feeds are append-only: a later ``fetched_at`` for the same key is a
-correction, and exact repeats happen. ``latest_rows`` keeps one row per key by
-taking every column where ``fetched_at`` is greatest. Repeats collapse before the
-shuffle, and for feeds of numbers, such as car samples, this is a hash aggregate
-without a sort. All columns see the rows in one order, so they come from the same row.
+correction, and exact repeats happen. ``latest_rows`` keeps one row per key, the
+greatest by ``fetched_at`` and then by the remaining columns. So a task that runs
+again after the loss of an executor keeps the same row, even among different
+rows that were fetched at the same instant. Repeats collapse before the shuffle;
+Spark compares whole rows in a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -15,19 +16,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _pick(df: DataFrame, keys: Sequence[str], order: str, pick: Callable[[str, str], Column]) -> DataFrame:
+def _pick(df: DataFrame, keys: Sequence[str], order: str, pick: Callable[[Column], Column]) -> DataFrame:
     rest = [c for c in df.columns if c not in keys]
-    return df.groupBy(*keys).agg(*(pick(c, order).alias(c) for c in rest)).select(*df.columns)
+    row = pick(F.struct(order, *(c for c in rest if c != order))).alias("_row")
+    return df.groupBy(*keys).agg(row).select(*keys, "_row.*").select(*df.columns)
 
 
 def latest_rows(df: DataFrame, keys: Sequence[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the greatest ``order`` value."""
-    return _pick(df, keys, order, F.max_by)
+    return _pick(df, keys, order, F.max)
 
 
 def earliest_rows(df: DataFrame, keys: Sequence[str], order: str = "fetched_at") -> DataFrame:
     """One row per key: the one with the smallest ``order`` value."""
-    return _pick(df, keys, order, F.min_by)
+    return _pick(df, keys, order, F.min)
 
 
 def distinct_ignoring(df: DataFrame, ignore: Sequence[str]) -> DataFrame:

@@ -67,8 +67,8 @@ def pick_fastest_lap(current_laps: DataFrame) -> DataFrame:
     """Each car's fastest valid lap per race, from current lap rows.
 
     Lowest time among timed, non-deleted laps; ties go to the lower lap. A
-    partial aggregate of ``min(struct(time, lap, ...))`` per car: no sort, and
-    every car's lap list collapses on the map side.
+    partial aggregate of ``min(struct(time, lap, ...))`` per car
+    collapses every car's lap list before the shuffle.
     """
     best = F.min(
         F.struct(

@@ -5,9 +5,8 @@ A trace is the samples of one key (for example one car's lap). The grid is
 for a grid shared across traces) up to but excluding its greatest distance.
 Every channel is interpolated linearly between neighbouring samples.
 
-How it runs on Spark: every window below is ``partitionBy(keys)``, so the
-samples are shuffled once, on the trace key, and each window only sorts inside
-a partition. Each pair of neighbouring samples ``(d0, d1)`` owns the grid
+How it runs on Spark: copies of a sample collapse in one shuffle, and a second one, on
+the trace key, serves every window below, since all are ``partitionBy(keys)``. Each pair of neighbouring samples ``(d0, d1)`` owns the grid
 indexes ``ceil((d0 - o) / step)`` to ``ceil((d1 - o) / step) - 1``; exploding
 that integer range places every grid point exactly once, so no grid-to-sample
 join is needed and the maximum is excluded by construction.
@@ -49,8 +48,7 @@ ROUNDED_CHANNELS = ("gear", "drs")
 def latest_per_sample(samples: DataFrame, keys: Sequence[str], sample_key: str = "SessionTime") -> DataFrame:
     """Within each trace, keep the latest fetch of every sample.
 
-    A hash aggregate on the trace and sample key: copies of a sample collapse
-    on the map side before any shuffle, so a sample sent many times costs one
+    An aggregate on the trace and sample key: copies of a sample collapse before any shuffle, so a sample sent many times costs one
     row past the first stage, and the trace windows that follow only sort
     distinct samples. Equal fetch times break ties on the remaining columns.
     """
@@ -139,14 +137,3 @@ def resample(
         v = _interp(F.col(f"_v0_{n}"), F.col(f"_v1_{n}"), d0, d1, g)
         out.append((round_half_even_int(v) if n in rounded else v).alias(n))
     return pts.select(*out)
-
-
-def trace_extent(df: DataFrame, keys: Sequence[str], axis: str = "distance") -> DataFrame:
-    """Least and greatest axis value of each trace."""
-    return df.groupBy(*keys).agg(F.min(axis).alias("lo"), F.max(axis).alias("hi"))
-
-
-def order_trace(df: DataFrame, keys: Sequence[str], axis: str = "distance", tie_break: Sequence[str] = ()) -> DataFrame:
-    """Number each trace's samples by axis order (no global sort)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(axis), *[F.col(c) for c in tie_break])
-    return df.withColumn("sample_no", F.row_number().over(w))

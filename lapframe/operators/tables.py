@@ -70,8 +70,8 @@ def sprint_results(session_results: DataFrame) -> DataFrame:
 SPRINT_RESULTS_SQL = """
 SELECT DISTINCT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
        DriverNumber AS driver_number, Abbreviation AS driverId,
-       CAST(CASE WHEN isnan(GridPosition) THEN NULL ELSE GridPosition END AS INTEGER) AS grid,
-       CAST(CASE WHEN isnan(Position) THEN NULL ELSE Position END AS INTEGER) AS position,
+       TRY_CAST(GridPosition AS INTEGER) AS grid,
+       TRY_CAST(Position AS INTEGER) AS position,
        Points AS points, Status AS status
 FROM raw_session_results
 WHERE lower(trim(SessionType)) = 'sprint'

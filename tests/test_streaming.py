@@ -6,6 +6,8 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from lapframe import jobs
 from lapframe.functions.columns import as_int, ms_to_seconds, race_key
 from lapframe.sources import raw
@@ -45,3 +47,42 @@ def test_samples_ingest_keeps_one_row_per_sample_across_restarts(spark, odd):
     again = jobs.stream_samples_ingest(spark, odd, root).count()
     distinct = raw.scan_samples(spark, odd).select(*LV.SAMPLE_KEYS).distinct().count()
     assert first == again == distinct
+
+
+def _sample(spark, hours, speed, session_time=1):
+    """One made-up car sample, fetched so many hours after the race."""
+    from datetime import datetime, timedelta
+
+    start = datetime(2025, 5, 1)
+    row = dict.fromkeys(LV.RAW_SAMPLES.fieldNames()) | {
+        "series": "X", "season": 2025, "RoundNumber": 1, "DriverNumber": "7", "LapNumber": 1.0, "SessionTime": session_time,
+        "Date": start, "Speed": speed, "Throttle": 100.0, "fetched_at": start + timedelta(hours=hours),
+    }
+    return spark.createDataFrame([row], LV.RAW_SAMPLES)
+
+
+def test_earliest_sample_wins_however_late_it_arrives(spark, tmp_path):
+    table = str(tmp_path / "samples")
+    for hours, speed, at in [(5, 100.0, 1), (9, 110.0, 1), (2, 90.0, 1), (2, 90.0, 1), (7, 50.0, 2)]:
+        LV.ingest_samples(spark, table, _sample(spark, hours, speed, at))
+    assert sorted(r["Speed"] for r in spark.read.parquet(table).collect()) == [50.0, 90.0]
+
+
+def test_lap_summary_follows_corrections_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    feed, root = tmp_path / "feed", str(tmp_path / "out")
+    write = lambda df: df.write.mode("append").parquet(str(feed / "raw_samples.parquet"))
+    write(_sample(spark, 1, 100.0))
+    replace = LV.storage.replace_partitions
+
+    def stop_before_summary(df, path, *by):
+        if path.endswith("lap_summary"):
+            raise RuntimeError("stopped")
+        replace(df, path, *by)
+
+    monkeypatch.setattr(LV.storage, "replace_partitions", stop_before_summary)
+    with pytest.raises(Exception):
+        LV.live_lap_summary(spark, str(feed), root)
+    monkeypatch.setattr(LV.storage, "replace_partitions", replace)
+    assert [r["max_speed"] for r in LV.live_lap_summary(spark, str(feed), root).collect()] == [100.0]
+    write(_sample(spark, 8, 120.0))
+    assert [(r["n_samples"], r["max_speed"]) for r in LV.live_lap_summary(spark, str(feed), root).collect()] == [(1, 120.0)]
