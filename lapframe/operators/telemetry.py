@@ -1,10 +1,8 @@
 """Fastest-lap telemetry: pick each car's best lap, fetch its samples, resample.
 
 Plan shape: the lap feed is reduced to one chosen lap per car and race before
-any sample is touched. The chosen laps are joined to the sample scan (a
-broadcast hash join when their row count is under ``broadcast_rows``, else a
-shuffle join on the trace key, which the resampler's windows then reuse), so
-the sample table is shuffled at most once.
+any sample is touched. The chosen laps are joined to the sample scan on the trace
+key; adaptive execution broadcasts them where their size in bytes allows.
 """
 
 from __future__ import annotations
