@@ -13,12 +13,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapframe.functions.columns import DEFAULT_SEASONS
+from lapframe.functions.columns import DEFAULT_SEASONS, race_key
 from lapframe.operators import laps as L
 from lapframe.operators import schedule as S
 from lapframe.operators import telemetry as TM
 from lapframe.operators import tables as T
 from lapframe.plans import lap_analysis as LA
+from lapframe.plans import race_replay as RR
+from lapframe.plans import strategy as ST
+from lapframe.plans import weather as WE
 from lapframe.plans import models as MD
 from lapframe.plans import race_control as RC
 from lapframe.plans import results_analysis as RA
@@ -27,6 +30,8 @@ from lapframe.plans import telemetry_analysis as TA
 from lapframe.plans import validation as VA
 from lapframe.plans.gated import GatedFeeds
 from lapframe.sources import raw
+from lapframe.warehouse import corrections as CO
+from lapframe.warehouse import dashboard as DB
 from lapframe.warehouse import load as WL
 from lapframe.streaming import live as LV
 from lapframe.warehouse import storage
@@ -137,7 +142,7 @@ def fastest_laps(spark: SparkSession, folder: str, k: int | None = None) -> Data
 
 def all_telemetry(spark: SparkSession, folder: str, origin: float | None = None) -> DataFrame:
     """Fastest-lap telemetry of every race of the lap feed, without the schedule gate."""
-    return TM.build_telemetry(raw.scan_laps(spark, folder), raw.scan_samples(spark, folder), origin=origin)
+    return TM.build_telemetry(L.latest_laps(raw.scan_laps(spark, folder)), raw.scan_samples(spark, folder), origin=origin)
 
 
 def race_pace(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,6 +252,16 @@ def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     return LA.circuit_lap_records(raw.scan_laps(spark, folder), raw.scan_schedule(spark, folder))
 
 
+def weather_pace_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects of track temperature and rain per race, and clean laps corrected for them."""
+    return WE.weather_pace_correction(WE.laps_with_weather(raw.scan_laps(spark, folder), raw.scan_weather(spark, folder)))
+
+
+def optimal_pit_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """The fastest strategy of each race for every number of stops."""
+    return ST.optimal_pit_strategy(clean_laps(spark, folder), raw.scan_laps(spark, folder), pit_loss(spark, folder))
+
+
 # Classification analyses ---------------------------------------------------
 
 
@@ -362,6 +377,11 @@ def resample_all_laps(spark: SparkSession, folder: str) -> DataFrame:
     return SA.resample_all_laps(raw.scan_samples(spark, folder))
 
 
+def race_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every car's place on track and the running order, second by second."""
+    return RR.race_replay(raw.scan_samples(spark, folder))
+
+
 def late_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Late corrections per race and raw table."""
     feeds = {
@@ -471,6 +491,11 @@ def reload_races(
     return WL.reload_races(spark, folder, warehouse, races, seasons, as_of)
 
 
+def apply_corrections(spark: SparkSession, folder: str, warehouse: str, seasons: Seasons = DEFAULT_SEASONS, as_of=None) -> DataFrame:
+    """Load the stored races again that later fetches have changed; the changes per race and table."""
+    return CO.apply_corrections(spark, folder, warehouse, seasons, as_of)
+
+
 def table_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Rows of each of the nine tables after a default load into an empty warehouse."""
     if warehouse is None:
@@ -479,6 +504,17 @@ def table_counts(spark: SparkSession, folder: str, warehouse: str | None = None)
     return WL.table_counts(WL.Warehouse(spark, warehouse))
 
 
+def publish_dashboard(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Refresh the tables behind the dashboard's pages; their rows per race."""
+    jobs = [
+        position_by_lap, pit_strategy, fastest_laps, lap_time_distribution, tire_degradation, race_pace,
+        telemetry_map_view, speed_comparison, pedal_usage,
+    ]
+    races = raw.scan_laps(spark, folder).select("series", race_key().alias("raceId")).distinct()
+    data_sets = {job.__name__: job(spark, folder) for job in jobs}
+    return DB.publish(data_sets, races, target or storage.fresh_folder(spark, "dashboard"))
+
+
 # Upserts and quarantine ----------------------------------------------------
 
 

@@ -39,20 +39,24 @@ def valid_timed(laps: DataFrame) -> DataFrame:
     return laps.where(F.col("LapTime").isNotNull() & ~F.coalesce(F.col("Deleted"), F.lit(False)))
 
 
-def clean_laps(raw_laps: DataFrame) -> DataFrame:
-    """Representative racing laps.
+def clean_lap_rows(raw_laps: DataFrame) -> DataFrame:
+    """Current raw rows of representative racing laps.
 
     Timed, not deleted, not the first lap, neither an in-lap nor an out-lap,
     and run entirely under green flag (track status exactly ``1``).
     """
-    cur = valid_timed(latest_laps(raw_laps)).where(
+    return valid_timed(latest_laps(raw_laps)).where(
         (F.col("LapNumber") > 1)
         & F.col("PitInTime").isNull()
         & F.col("PitOutTime").isNull()
         & (F.col("TrackStatus") == "1")
     )
-    return cur.select(
-        "series",
+
+
+def clean_lap_columns() -> list:
+    """Projection of a raw lap row into the clean laps' columns."""
+    return [
+        F.col("series"),
         race_key().alias("raceId"),
         F.col("Driver").alias("driverId"),
         as_int("LapNumber").alias("lap"),
@@ -60,7 +64,12 @@ def clean_laps(raw_laps: DataFrame) -> DataFrame:
         clean_compound("Compound").alias("compound"),
         as_int("Stint").alias("stint"),
         as_int("TyreLife").alias("tyre_life"),
-    )
+    ]
+
+
+def clean_laps(raw_laps: DataFrame) -> DataFrame:
+    """Representative racing laps with their time, tyre and stint."""
+    return clean_lap_rows(raw_laps).select(*clean_lap_columns())
 
 
 def pick_fastest_lap(current_laps: DataFrame) -> DataFrame:

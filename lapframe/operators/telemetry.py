@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapframe.functions.columns import RACE_KEYS, as_of_date, race_key
-from lapframe.operators.laps import latest_laps, pick_fastest_lap
+from lapframe.operators.laps import pick_fastest_lap
 from lapframe.operators.resample import (
     DEFAULT_MIN_SAMPLES,
     DEFAULT_STEP,
@@ -54,7 +54,7 @@ def resample_traces(
 
 
 def build_telemetry(
-    raw_laps: DataFrame,
+    current_laps: DataFrame,
     raw_samples: DataFrame,
     step: float = DEFAULT_STEP,
     min_samples: int = DEFAULT_MIN_SAMPLES,
@@ -64,7 +64,7 @@ def build_telemetry(
 
     One row per race, driver and grid point; each trace appears once.
     """
-    chosen = pick_fastest_lap(latest_laps(raw_laps))
+    chosen = pick_fastest_lap(current_laps)
     samples = lap_samples(raw_samples, chosen)
     keys = TRACE_KEYS + ["Driver"]
     grid = resample_traces(samples, keys, step, origin, min_samples)

@@ -19,6 +19,7 @@ from lapframe.operators import schedule as S
 from lapframe.operators import tables as T
 from lapframe.operators import telemetry as TM
 from lapframe.sources import raw
+from lapframe.warehouse.storage import freeze
 
 
 class GatedFeeds:
@@ -29,6 +30,7 @@ class GatedFeeds:
         self.folder = folder
         self.races = races
         self.race_keys = races.select(*RACE_KEYS).distinct()
+        self._latest_laps: DataFrame | None = None
 
     @classmethod
     def eligible(
@@ -51,6 +53,14 @@ class GatedFeeds:
         }[name]
         return scan(self.spark, self.folder).join(self.race_keys, RACE_KEYS, "left_semi")
 
+    def latest_laps(self) -> DataFrame:
+        """Current lap rows of the races."""
+        return self._latest_laps if self._latest_laps is not None else L.latest_laps(self.feed("raw_laps"))
+
+    def store_latest_laps(self) -> None:
+        """Keep the current lap rows in the checkpoint folder, for the several tables that are built from them."""
+        self._latest_laps = freeze(self.latest_laps())
+
     def races_table(self) -> DataFrame:
         return S.build_races(self.races)
 
@@ -64,7 +74,7 @@ class GatedFeeds:
         return T.build_sectors(self.feed("raw_circuits"))
 
     def laps(self) -> DataFrame:
-        return L.build_laps(self.feed("raw_laps"))
+        return self.latest_laps().select(*L.lap_columns())
 
     def results(self) -> DataFrame:
         return T.build_results(self.feed("raw_results"))
@@ -77,10 +87,10 @@ class GatedFeeds:
 
     def telemetry(self, **kw) -> DataFrame:
         # The chosen laps restrict the samples; a join on the race alone would shuffle them once more.
-        return TM.build_telemetry(self.feed("raw_laps"), raw.scan_samples(self.spark, self.folder), **kw)
+        return TM.build_telemetry(self.latest_laps(), raw.scan_samples(self.spark, self.folder), **kw)
 
     def pit_stops(self) -> DataFrame:
-        return L.build_pit_stops(self.feed("raw_laps"))
+        return L.pit_stops_from_laps(self.latest_laps())
 
     def table(self, name: str) -> DataFrame:
         """One of the nine warehouse tables, by name."""

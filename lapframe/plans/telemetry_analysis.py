@@ -51,31 +51,40 @@ def track_speed_map(telemetry: DataFrame, step: float = 5.0) -> DataFrame:
     return per.select(*RACE, (F.col("_b").cast("double") * F.lit(float(step))).alias("distance"), "x", "y", "avg_speed", "n_drivers")
 
 
-def default_pairs(telemetry: DataFrame) -> DataFrame:
-    """Each driver of a race paired with the race's smallest driver id (itself excluded)."""
-    drivers = telemetry.select(*CAR).distinct()
-    ref = drivers.groupBy(*RACE).agg(F.min("driverId").alias("driver_b"))
-    return (
-        drivers.join(ref, RACE, "inner")
-        .where(F.col("driverId") != F.col("driver_b"))
-        .select(*RACE, F.col("driverId").alias("driver_a"), "driver_b")
+def _beside_reference(points: DataFrame, reference: str, channels: list[str]) -> DataFrame:
+    """Points of all but the race's reference driver, with the reference's channels at the same distance in ``other``.
+
+    A window over the race and distance finds the reference's point, so the telemetry is read once.
+    Distances that the reference has no point for are left out.
+    """
+    here = Window.partitionBy(*RACE, "distance")
+    own = F.when(F.col("driverId") == F.col(reference), F.struct(*channels))
+    return points.withColumn("other", F.max(own).over(here)).where(
+        F.col("other").isNotNull() & (F.col("driverId") != F.col(reference))
     )
 
 
 def speed_comparison(shared: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
     """Speed and elapsed time of driver a minus driver b at equal grid distances.
 
-    ``shared`` is telemetry on the shared grid (multiples of the step); the
-    join is on race, driver and distance, which are exact on that grid.
+    ``shared`` is telemetry on the shared grid (multiples of the step), so equal distances are
+    exactly equal. Without ``pairs``, each driver is compared with the race's smallest driver id.
     """
-    pairs = pairs if pairs is not None else default_pairs(shared)
-    a = shared.select(*RACE, F.col("driverId").alias("driver_a"), "distance", F.col("speed").alias("_sa"), F.col("time").alias("_ta"))
-    b = shared.select(*RACE, F.col("driverId").alias("driver_b"), "distance", F.col("speed").alias("_sb"), F.col("time").alias("_tb"))
-    pa = pairs.select(*RACE, "driver_a", "driver_b").join(a, RACE + ["driver_a"], "inner")
-    both = pa.join(b, RACE + ["driver_b", "distance"], "inner")
+    if pairs is None:
+        smallest = F.min("driverId").over(Window.partitionBy(*RACE)).alias("driver_b")
+        points = shared.select(*RACE, "driverId", "distance", "speed", "time", smallest)
+        both = _beside_reference(points, "driver_b", ["speed", "time"]).select(
+            *RACE, F.col("driverId").alias("driver_a"), "driver_b", "distance", F.struct("speed", "time").alias("a"), F.col("other").alias("b")
+        )
+    else:
+        point = F.struct("speed", "time")
+        a = shared.select(*RACE, F.col("driverId").alias("driver_a"), "distance", point.alias("a"))
+        b = shared.select(*RACE, F.col("driverId").alias("driver_b"), "distance", point.alias("b"))
+        named = pairs.select(*RACE, "driver_a", "driver_b")
+        both = named.join(a, [*RACE, "driver_a"]).join(b, [*RACE, "driver_b", "distance"])
     return both.select(
         *RACE, "driver_a", "driver_b", "distance",
-        (F.col("_sa") - F.col("_sb")).alias("speed_delta"), (F.col("_ta") - F.col("_tb")).alias("time_delta"),
+        (F.col("a.speed") - F.col("b.speed")).alias("speed_delta"), (F.col("a.time") - F.col("b.time")).alias("time_delta"),
     )
 
 
@@ -140,8 +149,8 @@ def corner_speeds(telemetry: DataFrame, corners: DataFrame, radius: float = 50.0
 
 def minisector_dominance(telemetry: DataFrame, n: int = 25) -> DataFrame:
     """Fastest driver in each of ``n`` equal minisectors of the race's greatest grid distance."""
-    length = telemetry.groupBy(*RACE).agg(F.max("distance").alias("_L"))
-    t = telemetry.join(length, RACE)
+    length = F.max("distance").over(Window.partitionBy(*RACE))
+    t = telemetry.select(*CAR, "distance", "speed", length.alias("_L"))
     ms = F.least(F.floor(F.lit(n) * F.col("distance") / F.col("_L")), F.lit(n - 1)).cast("int")
     per = t.groupBy(*RACE, ms.alias("minisector"), "driverId").agg(F.avg("speed").alias("_v"))
     best = per.groupBy(*RACE, "minisector").agg(
@@ -152,16 +161,10 @@ def minisector_dominance(telemetry: DataFrame, n: int = 25) -> DataFrame:
 
 def delta_to_fastest_lap(shared: DataFrame, fastest: DataFrame) -> DataFrame:
     """Running time delta of each driver's fastest lap to the race's overall fastest lap."""
-    traced = fastest.join(shared.select(*CAR).distinct(), CAR, "left_semi")
-    ref = traced.groupBy(*RACE).agg(F.min(F.struct("lap_time", "driverId"))["driverId"].alias("reference"))
-    r = shared.join(ref, RACE, "inner").where(F.col("driverId") == F.col("reference")).select(
-        *RACE, "reference", "distance", F.col("time").alias("_rt")
-    )
-    others = shared.join(ref, RACE, "inner").where(F.col("driverId") != F.col("reference")).select(
-        *RACE, "driverId", "reference", "distance", "time"
-    )
-    both = others.join(r, RACE + ["reference", "distance"], "inner")
-    return both.select(*RACE, "driverId", "distance", "reference", (F.col("time") - F.col("_rt")).alias("delta"))
+    timed = shared.select(*CAR, "distance", "time").join(fastest.select(*CAR, "lap_time"), CAR)
+    quickest = F.min(F.struct("lap_time", "driverId")).over(Window.partitionBy(*RACE))["driverId"]
+    both = _beside_reference(timed.withColumn("reference", quickest), "reference", ["time"])
+    return both.select(*CAR, "distance", "reference", (F.col("time") - F.col("other.time")).alias("delta"))
 
 
 def sector_times(raw_laps: DataFrame, raw_samples: DataFrame, raw_circuits: DataFrame) -> DataFrame:

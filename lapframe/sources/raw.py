@@ -71,3 +71,8 @@ def scan_race_control(spark: SparkSession, folder: str) -> DataFrame:
 def scan_session_results(spark: SparkSession, folder: str) -> DataFrame:
     """Classifications of every session of a round, sprints included."""
     return read_feed(spark, folder, "raw_session_results")
+
+
+def scan_weather(spark: SparkSession, folder: str) -> DataFrame:
+    """Weather readings of every race session."""
+    return read_feed(spark, folder, "raw_weather")

@@ -135,6 +135,17 @@ RAW_SAMPLES = _schema(
     ("fetched_at", TimestampType()),
 )
 
+RAW_WEATHER = _schema(
+    *_RACE,
+    ("Time", LongType()),
+    ("AirTemp", DoubleType()),
+    ("TrackTemp", DoubleType()),
+    ("Rainfall", BooleanType()),
+    ("WindSpeed", DoubleType()),
+    ("WindDirection", IntegerType()),
+    ("fetched_at", TimestampType()),
+)
+
 RAW = {
     "raw_schedule": RAW_SCHEDULE,
     "raw_laps": RAW_LAPS,
@@ -144,6 +155,7 @@ RAW = {
     "raw_circuits": RAW_CIRCUITS,
     "raw_race_control": RAW_RACE_CONTROL,
     "raw_samples": RAW_SAMPLES,
+    "raw_weather": RAW_WEATHER,
 }
 
 # Warehouse tables. Every table carries the championship, because race and

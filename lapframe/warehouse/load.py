@@ -63,6 +63,14 @@ def _reload_frame(spark: SparkSession, reload: Sequence[tuple[str, str]]) -> Dat
     return spark.createDataFrame(list(reload), "series string, raceId string")
 
 
+def eligible_schedule(
+    spark: SparkSession, folder: str, seasons: Iterable[int] = DEFAULT_SEASONS, as_of: str | datetime | None = None
+) -> DataFrame:
+    """Schedule rows of the races that may be loaded, with their ``raceId``."""
+    eligible = S.eligible_races(raw.scan_schedule(spark, folder), raw.scan_laps(spark, folder), seasons, as_of)
+    return eligible.withColumn("raceId", race_key())
+
+
 def plan_load(
     spark: SparkSession,
     folder: str,
@@ -72,8 +80,7 @@ def plan_load(
     reload: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Schedule rows of the races this run must load: eligible, and new or named in ``reload``."""
-    eligible = S.eligible_races(raw.scan_schedule(spark, folder), raw.scan_laps(spark, folder), seasons, as_of)
-    eligible = eligible.withColumn("raceId", race_key())
+    eligible = eligible_schedule(spark, folder, seasons, as_of)
     new = eligible.join(wh.loaded_races(), ["series", "raceId"], "left_anti")
     if reload:
         again = eligible.join(_reload_frame(spark, reload), ["series", "raceId"], "left_semi")
@@ -88,23 +95,35 @@ def write_race_tables(spark: SparkSession, folder: str, wh: Warehouse, pending:
     written, any table that has no rows for them any more is emptied for them.
     """
     feeds = GatedFeeds(spark, folder, pending)
+    feeds.store_latest_laps()
     stored = wh.table("drivers")
     incoming = storage.freeze(new_drivers(feeds.drivers(), stored))
     storage.append_rows(incoming, wh.path("drivers"))
     for t in FACT_TABLES + ["races"]:
         rows = feeds.table(t).select(*WAREHOUSE[t].fieldNames())
+        if replace:
+            rows = storage.freeze(rows)  # read twice: to write it, and to see which races have rows
         storage.replace_partitions(rows, wh.path(t))
         if replace and t != "races":
-            kept = {
-                (r["series"], r["raceId"])
-                for r in wh.table(t).join(_reload_frame(spark, replace), ["series", "raceId"], "left_semi")
-                .select("series", "raceId").distinct().collect()
-            }
-            written = {
-                (r["series"], r["raceId"]) for r in rows.select("series", "raceId").distinct().collect()
-            }
-            stale = sorted(kept - written)
-            storage.empty_partitions(spark, wh.path(t), WAREHOUSE[t], stale)
+            written = {tuple(r) for r in rows.select("series", "raceId").distinct().collect()}
+            storage.empty_partitions(spark, wh.path(t), WAREHOUSE[t], sorted(set(replace) - written))
+
+
+def load_named(
+    spark: SparkSession,
+    folder: str,
+    wh: Warehouse,
+    races: Sequence[tuple[str, str]],
+    seasons: Iterable[int] = DEFAULT_SEASONS,
+    as_of: str | datetime | None = None,
+) -> DataFrame:
+    """Build the named races that are eligible, and no others, from the current feeds; return them."""
+    eligible = eligible_schedule(spark, folder, seasons, as_of)
+    named = storage.freeze(eligible.join(_reload_frame(spark, races), ["series", "raceId"], "left_semi"))
+    found = [tuple(r) for r in named.select("series", "raceId").collect()]
+    if found:
+        write_race_tables(spark, folder, wh, named, found)
+    return named.select("series", "raceId")
 
 
 def incremental_load(
@@ -146,10 +165,9 @@ def reload_races(
     Other races are untouched; ``drivers`` only gains unseen ids and is not
     counted. Reloading twice equals reloading once.
     """
-    done = incremental_load(spark, folder, warehouse, seasons, as_of, reload=races)
     wh = Warehouse(spark, warehouse)
-    named = done.join(_reload_frame(spark, races), ["series", "raceId"], "left_semi").select("series", "raceId")
-    named = storage.freeze(named)
+    wh.create_tables()
+    named = load_named(spark, folder, wh, races, seasons, as_of)
     tables = [t for t in ALL_TABLES if t != "drivers"]
     counts = None
     for t in tables:

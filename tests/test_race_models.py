@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import datetime
+import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lapframe import jobs
 from lapframe.operators.dedupe import latest_rows
 from lapframe.plans.lap_analysis import stint_tyre_offsets
+from lapframe.plans.strategy import optimal_pit_strategy
+from lapframe.plans.weather import weather_pace_correction
 from lapframe.sources.schemas import RAW_LAPS
 
 CAR = ["series", "raceId", "driverId"]
@@ -74,3 +78,66 @@ def test_telemetry_is_planned_without_running_a_job(spark, small):
     before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
     jobs.build_telemetry(spark, small)
     assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) == list(before)
+
+
+def test_weather_effects_equal_a_full_least_squares_fit(spark):
+    draw = np.random.default_rng(3)
+    rows = []
+    for race, wet in (("1", True), ("2", False)):
+        for driver, lap in itertools.product("ABC", range(2, 14)):
+            rain = wet and lap in (5, 6, 7, 11)
+            temp = 30.0 + 4 * float(draw.random())
+            time = 90 + ord(driver) / 50 - 0.05 * lap + 0.2 * temp + 6 * rain + float(draw.normal()) / 10
+            rows.append(("X", race, driver, lap, time, temp, rain))
+    rows += [("X", "1", "A", 20, 95.0, None, None), ("X", "3", "A", 2, 95.0, 30.0, True), ("X", "4", "A", 2, 95.0, None, None)]
+    schema = "series string, raceId string, driverId string, lap int, lap_time double, track_temp double, rainfall boolean"
+    found = {(r["raceId"], r["driverId"], r["lap"]): r for r in weather_pace_correction(spark.createDataFrame(rows, schema)).collect()}
+    assert len(found) == len(rows)
+    for race in "12":
+        laps = [r for r in rows if r[1] == race and r[5] is not None]
+        design = np.array([[d == r[2] for d in "ABC"] + [r[3], r[5], r[6]] for r in laps], dtype=float)
+        temp, rain = np.linalg.lstsq(design, np.array([r[4] for r in laps]), rcond=None)[0][-2:]
+        row = found[race, "A", 5]
+        assert row["temp_effect"] == pytest.approx(temp)
+        assert row["rain_effect"] == (pytest.approx(rain) if race == "1" else None)
+        mean = np.mean([r[5] for r in laps])
+        expected = row["lap_time"] - temp * (row["track_temp"] - mean) - (rain if row["rainfall"] else 0)
+        assert row["corrected_time"] == pytest.approx(expected)
+    assert found["1", "A", 20]["corrected_time"] is None and found["1", "A", 20]["temp_effect"] is not None
+    assert (found["3", "A", 2]["temp_effect"], found["3", "A", 2]["corrected_time"]) == (None, 95.0)
+    assert (found["4", "A", 2]["temp_effect"], found["4", "A", 2]["corrected_time"]) == (None, None)
+
+
+def test_best_strategy_equals_a_search_of_all(spark):
+    level, wear, trend, drivers = {"SOFT": 0.0, "HARD": 1.2}, {"SOFT": 0.9, "HARD": 0.2}, -0.1, {"A": 90.0, "B": 92.0}
+
+    def lap_time(driver: float, compound: str, age: int, lap: int) -> float:
+        return driver + level[compound] + wear[compound] * age + trend * lap
+
+    laps = [
+        ("X", "2025_1", d, lap, lap_time(base, c, age, lap), c, age)
+        for d, base in drivers.items()
+        for c, start, first_age in (("SOFT", 2, 2 if d == "A" else 1), ("HARD", 6, 1 if d == "A" else 3))
+        for lap, age in zip(range(start, start + 4), range(first_age, first_age + 4))
+    ]
+    clean = spark.createDataFrame(
+        [*laps, ("X", "2025_2", "A", 2, 90.0, "SOFT", 1)],
+        "series string, raceId string, driverId string, lap int, lap_time double, compound string, tyre_life int",
+    )
+    raw_laps = spark.createDataFrame([("X", 2025, 1, 9.0), ("X", 2025, 2, 9.0)], "series string, season int, RoundNumber int, LapNumber double")
+    losses = spark.createDataFrame([("X", "2025_1", 1.0), ("X", "2025_1", 2.0), ("X", "2025_1", None)], "series string, raceId string, loss double")
+    found = {r["stops"]: r for r in optimal_pit_strategy(clean, raw_laps, losses).collect()}
+
+    longest = {c: max(r[6] for r in laps if r[5] == c) for c in level}
+    best: dict[int, float] = {}
+    for stops in range(4):
+        for lengths in itertools.product(range(1, 10), repeat=stops + 1):
+            if sum(lengths) != 9:
+                continue
+            for tyres in itertools.product(level, repeat=stops + 1):
+                if all(n <= longest[c] for n, c in zip(lengths, tyres)):
+                    ages = [(c, age) for n, c in zip(lengths, tyres) for age in range(1, n + 1)]
+                    total = stops * 1.5 + sum(lap_time(91.0, c, age, lap) for lap, (c, age) in enumerate(ages, 1))
+                    best[stops] = min(total, best.get(stops, np.inf))
+    assert {s: pytest.approx(r["total_time"]) for s, r in found.items()} == best
+    assert all(r["raceId"] == "2025_1" and sum(r["stint_laps"]) == 9 and len(r["compounds"]) == s + 1 for s, r in found.items())

@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
+
+from pyspark.sql import functions as F
 
 from lapframe import jobs
+from lapframe.sources import raw
+from lapframe.warehouse import dashboard as DB
 from lapframe.warehouse import load as WL
 
 
@@ -52,3 +58,52 @@ def test_two_batches_equal_one(spark, tiny):
     whole = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
     jobs.incremental_load(spark, tiny, warehouse=whole)
     assert _counts(spark, split) == _counts(spark, whole)
+
+
+def test_corrections_reload_only_what_differs(spark, odd):
+    """A made-up correction: one entrant gains a point a day later, and one race loses its qualifying."""
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    feeds = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
+    jobs.incremental_load(spark, odd, warehouse=wh)
+    stored = WL.Warehouse(spark, wh)
+    qualified = {r["raceId"]: r["count"] for r in stored.table("qualifying").groupBy("raceId").count().collect()}
+    race = min(qualified)
+    season, number = map(int, race.split("_"))
+    of_race = (F.col("season") == season) & (F.col("RoundNumber") == number)
+    for name in ("raw_schedule", "raw_laps", "raw_samples", "raw_circuits"):
+        shutil.copy(Path(odd) / f"{name}.parquet", feeds)
+    results = raw.scan_results(spark, odd)
+    one = results.where(of_race & F.col("Points").isNotNull()).orderBy(F.desc("fetched_at"), "DriverNumber").limit(1)
+    later = one.withColumns({"Points": F.col("Points") + 1, "fetched_at": F.col("fetched_at") + F.expr("INTERVAL 1 DAY")})
+    results.unionByName(later).write.parquet(f"{feeds}/raw_results.parquet")
+    raw.scan_qualifying(spark, odd).where(~of_race).write.parquet(f"{feeds}/raw_qualifying.parquet")
+
+    changes = {(r["raceId"], r["table_name"]): (r["added"], r["removed"], r["changed"]) for r in jobs.apply_corrections(spark, feeds, wh).collect()}
+    assert changes == {(race, "results"): (0, 0, 1), (race, "qualifying"): (0, qualified[race], 0)}
+    assert jobs.apply_corrections(spark, feeds, wh).count() == 0
+    whole = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    jobs.incremental_load(spark, feeds, warehouse=whole)
+    for table in WL.ALL_TABLES:
+        ours, theirs = stored.table(table), WL.Warehouse(spark, whole).table(table)
+        assert ours.exceptAll(theirs).count() == theirs.exceptAll(ours).count() == 0, table
+
+
+def test_reload_takes_no_race_that_is_not_named(spark, odd):
+    wh = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    race = jobs.build_races(spark, odd).select("series", "raceId").orderBy("raceId").first()
+    rows = jobs.reload_races(spark, odd, warehouse=wh, races=[tuple(race)]).collect()
+    assert {r["raceId"] for r in rows} == {race["raceId"]} and len(rows) == 8
+    assert [tuple(r) for r in WL.Warehouse(spark, wh).loaded_races().collect()] == [tuple(race)]
+
+
+def test_dashboard_tables_hold_the_latest_run_only(spark):
+    target = tempfile.mkdtemp(prefix="dashboard-", dir="/tmp")
+    races = spark.createDataFrame([("X", "2025_1"), ("X", "2025_2")], "series string, raceId string")
+    names = [name for page in DB.PAGES.values() for name in page]
+    for held in ([("X", "2025_1", 1), ("X", "2025_1", 2)], [("X", "2025_2", 3)]):
+        rows = spark.createDataFrame(held, "series string, raceId string, value int")
+        counts = DB.publish(dict.fromkeys(names, rows), races, target).collect()
+        assert len(counts) == 18
+        assert all(r["n_rows"] == sum(h[1] == r["raceId"] for h in held) for r in counts)
+        for name in names:
+            assert sorted(map(tuple, spark.read.parquet(f"{target}/{name}").collect())) == held
