@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from lapframe.functions.columns import race_key
 from lapframe.operators import laps as L
-from lapframe.operators import tables as T
 from lapframe.operators.laps import LATEST_LAPS_CTE, latest_laps
 from lapframe.plans.results_analysis import LATEST_RESULTS_CTE
 
