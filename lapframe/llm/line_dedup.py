@@ -1,8 +1,10 @@
 """Delete passages that a document shares with an earlier one, by aligning the two line by line.
 
-1. Lines are hashed. A line that few documents share, or a long one however many share it,
-   pairs each later document with the first that has it. That is one pair per document and
-   line, not one per two documents.
+1. Lines are hashed, and so are runs of neighbouring lines that just have enough words to be
+   deleted. A run, however many documents share it, or a line that few share pairs each later
+   document with the first that has it. That is one pair per document and run, not one per
+   two documents. Runs are taken from each line onwards and from each line backwards, so
+   every line of a shared passage lies in a run of that passage.
 2. Each pair is aligned by patience diff: lines that occur once in both are anchors if their order
    agrees, and the alignment grows between and around them.
 3. Aligned blocks with enough words are deleted from the later document. The first
@@ -27,8 +29,11 @@ from lapframe.warehouse.storage import freeze
 
 #: A line in at most so many documents is rare.
 RARE = 100
-#: A line with so many words pairs documents however common it is; a shorter aligned block is kept.
+#: A run of lines with so many words pairs documents however common it is; a shorter aligned block is kept.
 LONG = 20
+#: A run's hash sums its lines' hashes times powers of this odd number; the inverse shifts the run to the start.
+FACTOR = 0x9E3779B97F4A7C15
+INVERSE = pow(FACTOR, -1, 1 << 64)
 
 
 def longest_increasing(values: list[int]) -> list[int]:
@@ -88,6 +93,49 @@ def shared_lines(later: list[int], earlier: list[int], words: list[int], least_w
     return found
 
 
+def clues_of(lines: np.ndarray, words: np.ndarray, sizes: np.ndarray, least_words: int) -> pd.DataFrame:
+    """What may pair documents: ``document`` (number), ``clue`` (hash) and ``run``, each once.
+
+    ``lines`` has the hashes of all documents' lines and ``sizes`` the documents' numbers of lines. Runs are the
+    shortest with ``least_words`` words from each line onwards and backwards; shorter lines are also clues by themselves.
+    """
+    document = np.repeat(np.arange(len(sizes)), sizes)
+    bounds = np.append(0, np.cumsum(sizes))
+    total = np.append(0, np.cumsum(words, dtype=np.int64))
+    here = np.arange(len(lines))
+    starts = np.append(here, np.searchsorted(total, total[1:] - least_words, side="right") - 1)
+    ends = np.append(np.searchsorted(total, total[:-1] + least_words), here + 1)
+    owner = np.append(document, document)
+    inside = (starts >= bounds[owner]) & (ends <= bounds[owner + 1])
+    starts, ends, owner = starts[inside], ends[inside], owner[inside]
+    powers, inverses = (np.cumprod(np.full(len(lines), x, dtype=np.uint64)) for x in (FACTOR, INVERSE))
+    summed = np.append(np.uint64(0), np.cumsum(lines.view(np.uint64) * powers))
+    runs = ((summed[ends] - summed[starts]) * inverses[starts]).view(np.int64)
+    short = words < least_words
+    return pd.DataFrame(
+        {
+            "document": np.append(owner, document[short]),
+            "clue": np.append(runs, lines[short]),
+            "run": np.repeat([True, False], [len(runs), short.sum()]),
+        }
+    ).drop_duplicates()
+
+
+def _clues(documents: DataFrame, least_words: int) -> DataFrame:
+    """``key``, ``clue`` and ``run`` of the documents' ``lines`` and ``words``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lines, words = (batch.column(c).flatten().to_numpy() for c in ("lines", "words"))
+            sizes = batch.column("lines").value_lengths().to_numpy()
+            found = clues_of(lines, words, sizes, least_words)
+            key = batch.column("key").take(pa.array(found["document"]))
+            yield pa.RecordBatch.from_arrays([key, pa.array(found["clue"]), pa.array(found["run"])], names=["key", "clue", "run"])
+
+    key = documents.schema["key"].dataType.simpleString()
+    return documents.select("key", "lines", "words").mapInArrow(find, f"key {key}, clue bigint, run boolean")
+
+
 def _aligned(pairs: DataFrame, least_words: int) -> DataFrame:
     """``key`` and the places of its ``shared`` lines, for pairs with both documents' lines."""
 
@@ -128,16 +176,15 @@ def shared_line_marks(keyed: DataFrame, rare: int = RARE, long: int = LONG) -> D
             F.transform(split, lambda line: F.size(F.split(F.trim(line), r"\s+"))).alias("words"),
         ).dropDuplicates(["key"])
     )
-    lines = documents.select("key", F.explode(F.array_distinct(F.arrays_zip("lines", "words"))).alias("line")).select(
-        "key", F.col("line.lines").alias("line"), F.col("line.words").alias("words")
-    )
+    clues = _clues(documents, long)
     first = (
-        lines.groupBy("line", "words")
+        clues.groupBy("clue", "run")
         .agg(F.min("key").alias("earlier"), F.count("*").alias("n"))
-        .filter((F.col("n") > 1) & ((F.col("n") <= rare) | (F.col("words") >= long)))
-        .select("line", "earlier")
+        .filter((F.col("n") > 1) & (F.col("run") | (F.col("n") <= rare)))
+        .select("clue", "earlier")
     )
-    pairs = lines.join(first, "line").filter(F.col("key") > F.col("earlier")).select("key", "earlier").distinct()
+    # Joined on the hash alone, the aggregate is shuffled again, which lets Spark split the rows of a very common run.
+    pairs = clues.join(first, "clue").filter(F.col("key") > F.col("earlier")).select("key", "earlier").distinct()
     earlier = documents.select(F.col("key").alias("earlier"), F.col("lines").alias("earlier_lines"))
     shared = _aligned(pairs.join(documents, "key").join(earlier, "earlier"), long).filter(F.size("shared") > 0)
     return shared.groupBy("key").agg(F.flatten(F.collect_list("shared")).alias("places")).select("key", _marks("places").alias("marks"))

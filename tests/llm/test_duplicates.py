@@ -86,6 +86,22 @@ def test_shared_passages_go_from_the_later_document(spark):
     assert delete_shared_lines(rows.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_go_however_common(spark):
+    passage = [sentence(20 + i, 12) for i in range(4)]
+    texts = ["\n".join([f"own {i}", *passage]) for i in range(120)]
+    found = {r["doc_id"]: r["text"] for r in delete_shared_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0]} | {i: f"own {i}" for i in range(1, 120)}
+
+
+def test_passages_go_whose_lines_stand_apart_in_earlier_documents(spark):
+    passage = [sentence(30, 19), *(sentence(31 + i, n) for i, n in enumerate((12, 12, 12, 3, 2)))]
+    # Documents 0 to 5 have one line each, and document 6 all but the last.
+    texts = [*passage, "\n".join(passage[:-1]), "\n".join(["a", *passage, "b"]), "\n".join(["c", *passage, "d"])]
+    found = {r["doc_id"]: r["text"] for r in delete_shared_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(7)] == texts[:7]
+    assert found[7] == "\n".join(["a", passage[-1], "b"]) and found[8] == "c\nd"
+
+
 def test_phrase_fingerprints_ignore_offsets():
     text = sentence(5, 400)
     same, shifted, other, empty = fingerprint_all([text, "zz " + text, sentence(6, 400), ""])
