@@ -6,7 +6,7 @@ turns may be put in between; each of these has a cost. Dynamic programming finds
 
 The state after a turn is the role of the last turn, so what a stretch of turns costs is a small
 table from the state before it to the state after it, and tables of neighbouring stretches combine. A
-conversation of any length is therefore cut into stretches: each is costed by itself, the tables
+conversation of any length is therefore cut into stretches of a fixed number of turns: each is costed by itself, the tables
 of a conversation decide where each stretch begins and ends, and each stretch is then repaired
 by itself. No task holds more than one stretch of turns.
 """
@@ -18,9 +18,10 @@ from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapframe.llm.common import broadcast_if_small
 from lapframe.warehouse.storage import freeze
 
 ROLES = ["system", "user", "assistant"]
@@ -30,7 +31,7 @@ START = len(ROLES)
 FOLLOWS = {START: (0, 1), 0: (1,), 1: (2,), 2: (1,)}
 ENDS = (1, 2, START)
 MERGE, RELABEL, INSERT = 1.0, 1.5, 2.0
-#: Numbers of turns that lie in one stretch.
+#: Turns in one stretch.
 STRETCH = 1_000
 #: Other names of the roles.
 ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "ai": "assistant"}
@@ -95,6 +96,27 @@ def repair_stretch(roles: list[int], first: int, last: int) -> list[tuple[int, b
     return [(new, *_options(r)[1][state, new]) for r, state, new in zip(roles, states, states[1:])]
 
 
+def cut_stretches(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
+    """``chat``, ``stretch`` (number, from 0) and ``given``: its turns in order, at most ``stretch`` different ones.
+
+    ``turns`` has ``chat`` and ``given``. Only conversations with more rows than a stretch holds are ranked. They are sorted
+    across tasks, and a turn's rank is its place in its task's part plus the turns in the parts before.
+    """
+    sizes = turns.groupBy("chat").agg(F.count("*").alias("n"))
+    long = broadcast_if_small(sizes.filter(F.col("n") > stretch).select("chat"))
+    short = turns.join(long, "chat", "left_anti").distinct().withColumn("stretch", F.lit(0).cast("long"))
+    in_order = freeze(turns.join(long, "chat", "left_semi").distinct().orderBy("chat", "given")).withColumns(
+        {"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
+    )
+    parts = in_order.groupBy("chat", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = Window.partitionBy("chat").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = parts.select("chat", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
+    ranked = in_order.join(broadcast_if_small(shifts), ["chat", "part"]).select(
+        "chat", "given", F.floor((F.col("at") + F.col("shift")) / stretch).alias("stretch")
+    )
+    return short.unionByName(ranked).groupBy("chat", "stretch").agg(F.sort_array(F.collect_list("given")).alias("given"))
+
+
 def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """One row per turn of the repaired conversations, inserted ones included, and its rendered ``piece``.
 
@@ -112,12 +134,7 @@ def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> Da
     known = F.array_position(F.array(*map(F.lit, ROLES)), F.coalesce(aliases[name], name))
     turn = F.struct("turn", F.coalesce(known, F.lit(0)).cast("int").alias("number"), F.coalesce("text", F.lit("")).alias("text"), "role")
     chat = F.struct(F.col("conv_id")).alias("chat")
-    at = F.coalesce(F.floor(F.col("turn") / stretch), F.lit(-(2**62))).alias("stretch")
-    stretches = freeze(
-        conversations.select(chat, at, turn.alias("given")).distinct()
-        .groupBy("chat", "stretch")
-        .agg(F.sort_array(F.collect_list("given")).alias("given"))
-    )
+    stretches = freeze(cut_stretches(conversations.select(chat, turn.alias("given")), stretch))
 
     @F.pandas_udf("array<double>")
     def costs(numbers: pd.Series) -> pd.Series:
@@ -131,26 +148,41 @@ def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> Da
     tables = stretches.select("chat", "stretch", costs("given.number").alias("costs"))
     in_order = F.sort_array(F.collect_list(F.struct("stretch", "costs")))
     states = tables.groupBy("chat").agg(in_order.alias("held")).select("chat", "held", borders("held.costs").alias("states"))
-    entered = states.select("chat", "states", F.posexplode("held.stretch").alias("i", "stretch")).select(
-        "chat", "stretch", F.get("states", F.col("i")).alias("first"), F.get("states", F.col("i") + 1).alias("last")
+    entered = freeze(
+        states.select("chat", "states", F.posexplode("held.stretch").alias("i", "stretch")).select(
+            "chat", "stretch", F.get("states", F.col("i")).alias("first"), F.get("states", F.col("i") + 1).alias("last")
+        )
     )
     schema = "array<struct<turn:bigint,part:int,given_role:string,role:string,action:string,piece:string>>"
 
+    @F.pandas_udf("long")
+    def last_part(given: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+        return pd.Series([list(rendered(*row))[-1]["part"] for row in zip(given, first, last)], dtype="int64")
+
     @F.pandas_udf(schema)
-    def repaired(given: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
-        return pd.Series([list(rendered(*row)) for row in zip(given, first, last)])
+    def repaired(given: pd.Series, first: pd.Series, last: pd.Series, part: pd.Series) -> pd.Series:
+        return pd.Series([list(rendered(*row)) for row in zip(given, first, last, part)])
 
-    joined = stretches.join(entered, ["chat", "stretch"])
     given = F.to_json("given", {"ignoreNullFields": "false"})
-    return joined.select("chat.conv_id", F.explode(repaired(given, "first", "last")).alias("turn")).select("conv_id", "turn.*")
-
-
-def rendered(given: str, first: int, last: int) -> Iterator[dict]:
-    """Rows of a stretch, from its turns as JSON and the states before and after it."""
+    joined = stretches.join(entered, ["chat", "stretch"])
+    # Where a stretch ends amid turns of one number, the next one counts their parts on.
+    ends = stretches.select("chat", "stretch", F.get("given.turn", F.lit(0)).alias("head"), F.element_at("given.turn", -1).alias("number"))
+    following = Window.partitionBy("chat").orderBy("stretch")
+    goes_on = F.lead("stretch").over(following).isNotNull() & F.lead("head").over(following).eqNullSafe(F.col("number"))
+    open_ends = ends.withColumn("goes_on", goes_on).filter("goes_on").select("chat", "stretch", "number")
+    counted = joined.join(open_ends, ["chat", "stretch"]).select("chat", "stretch", "number", (last_part(given, "first", "last") + 1).alias("n"))
+    so_far = F.sum("n").over(Window.partitionBy("chat", "number").orderBy("stretch"))
+    parts = counted.select("chat", (F.col("stretch") + 1).alias("stretch"), so_far.alias("part"))
+    turns = repaired(given, "first", "last", F.coalesce("part", F.lit(0)))
+    return joined.join(parts, ["chat", "stretch"], "left").select("chat.conv_id", F.explode(turns).alias("turn")).select("conv_id", "turn.*")
+
+
+def rendered(given: str, first: int, last: int, part: int = 0) -> Iterator[dict]:
+    """Rows of a stretch, from its turns as JSON, the states before and after it and its first row's part."""
     import json
 
     turns = json.loads(given)
-    part, number = 0, object()
+    number = turns[0]["turn"]
     for turn, (role, merged, inserted) in zip(turns, repair_stretch([t["number"] - 1 for t in turns], first, last)):
         part, number = (part if turn["turn"] == number else 0), turn["turn"]
         for empty in inserted:

@@ -48,6 +48,24 @@ def test_repair_is_cheapest_and_independent_of_stretches(spark):
     assert C.repair_conversations(table.limit(0)).count() == 0
 
 
+def test_long_conversations_are_cut_by_rank(spark):
+    # Made-up chat turns: most have no conversation and no number, or numbers that start again.
+    draw = random.Random(5)
+    rows = [(None, None, draw.choice(C.ROLES), f"{i:03}") for i in range(90)]
+    rows += [(1, i % 3, draw.choice(C.ROLES), f"{i:03}") for i in range(60)] + [(2, 5000, "user", "x")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    chat, given = F.struct("conv_id").alias("chat"), F.struct("turn", "text").alias("given")
+    sizes = [(r["stretch"], len(r["given"])) for r in C.cut_stretches(table.select(chat, given), 7).filter("chat.conv_id is null").collect()]
+    assert sorted(sizes) == [(i, 7) for i in range(12)] + [(12, 6)]
+    found = C.repair_conversations(table, 7).toPandas()
+    order = {"system": 1, "user": 2, "assistant": 3}
+    for conv, number in [(None, None), (1, 0), (1, 1), (1, 2), (2, 5000)]:
+        own = found[found.conv_id.isna() if conv is None else (found.conv_id == conv) & (found.turn == number)].sort_values("part")
+        assert own.part.tolist() == list(range(len(own)))
+        texts = [p.splitlines()[-1] for p in own[own.action != "insert"].piece]
+        assert texts == [t for c, n, r, t in sorted((r for r in rows if r[:2] == (conv, number)), key=lambda r: (order[r[2]], r[3]))]
+
+
 def test_mix_meets_targets_and_repeats(spark):
     draw = random.Random(1)
     sources = [draw.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(3000)] + ["empty"]
