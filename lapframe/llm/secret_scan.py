@@ -3,12 +3,11 @@
 Some parts give themselves away: an assignment to a name such as ``password``, an access
 key id, a long hexadecimal string. Others are weak on their own: a user name, a random-looking
 string, a service address. A weak part is reported only when a part that complements it (an
-identifier and a secret, or a secret and an endpoint) stands close by in the same scope, a
-block of lines without a blank one.
+identifier and a secret, or a secret and an endpoint) stands in the same scope, a block of
+lines without a blank one, however long the parts are or the text between them.
 
-The search for complements is an interval join. A scope is cut into cells as wide as the
-reach, and each cell keeps only the first and last position of each role: enough to tell
-whether anything lies within reach, so a document full of parts makes no pairs of parts.
+Each scope keeps the set of roles that its parts have. That is enough to tell whether a part
+has a complement, so a document full of parts makes no pairs of parts.
 Everything is built from SQL functions. Only the positions of parts are shuffled, no text.
 """
 
@@ -100,8 +99,8 @@ def secret_parts(documents: DataFrame) -> DataFrame:
     return placed.filter("counts").drop("counts")
 
 
-def link_weak_parts(parts: DataFrame, reach: int = 300) -> DataFrame:
-    """The weak parts that have a complement starting at most ``reach`` characters away in their scope."""
+def link_weak_parts(parts: DataFrame) -> DataFrame:
+    """The weak parts that have a complement in their scope."""
     by_kind = lambda values: F.get(F.array(*(F.lit(v) for v in values)), F.col("kind"))
     earlier = Window.partitionBy("key").orderBy("start", F.desc("kind"))
     scoped = parts.select(
@@ -109,27 +108,14 @@ def link_weak_parts(parts: DataFrame, reach: int = 300) -> DataFrame:
         by_kind([k.role for k in KINDS]).alias("role"),
         by_kind([k.weak for k in KINDS]).alias("weak"),
         F.sum((F.col("kind") == len(KINDS) - 1).cast("int")).over(earlier).alias("scope"),
-        F.floor(F.col("start") / reach).alias("cell"),
     ).filter(F.col("role") != BREAK)
-    cells = scoped.groupBy("key", "scope", "role", "cell").agg(F.min("start").alias("first"), F.max("start").alias("last"))
     complements = F.create_map(*(x for r, c in COMPLEMENTS.items() for x in (F.lit(r), F.array(*map(F.lit, c)))))
-    around = F.explode(F.array(*(F.col("cell") + i for i in (-1, 0, 1))))
-    near = cells.select(
-        F.col("key").alias("in_key"), F.col("scope").alias("in_scope"), "role", "first", "last", around.alias("in_cell")
-    ).select("in_key", "in_scope", "in_cell", "first", "last", F.explode(complements[F.col("role")]).alias("for_role"))
-    matching = {"key": "in_key", "scope": "in_scope", "role": "for_role", "cell": "in_cell"}
-    same = [F.col(a) == F.col(b) for a, b in matching.items()]
-    within = [F.col("first") <= F.col("start") + reach, F.col("last") >= F.col("start") - reach]
-    return (
-        scoped.filter("weak")
-        .join(near, [*same, *within], "left_semi")
-        .select("key", "kind", "start", "end")
-    )
+    present = F.collect_set("role").over(Window.partitionBy("key", "scope"))
+    linked = F.arrays_overlap(complements[F.col("role")], present)
+    return scoped.withColumn("linked", linked).filter("weak and linked").select("key", "kind", "start", "end")
 
 
-def scan_secrets(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", reach: int = 300
-) -> DataFrame:
+def scan_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document with ``spans``: an array of (start, kind, end, name), ordered, possibly empty.
 
     ``kind`` is the place in ``KINDS``. A NULL text is read as empty and has no spans. Rows with
@@ -142,7 +128,7 @@ def scan_secrets(
     strong = parts.filter(F.col("kind").isin([i for i, k in enumerate(KINDS) if not k.weak]))
     names = F.array(*(F.lit(k.name) for k in KINDS))
     span = F.struct("start", "kind", "end", F.get(names, F.col("kind")).alias("name"))
-    spans = strong.unionByName(link_weak_parts(parts, reach)).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    spans = strong.unionByName(link_weak_parts(parts)).groupBy("key").agg(F.sort_array(F.collect_list(span)).alias("spans"))
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint,name:string>>")
     return (
         keyed.select("id", "key")
