@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapframe.llm import chat_repair, license_scan, line_dedup, mixing, neighbours, packing, secret_scan, simhash, toxicity
+from lapframe.llm import chat_repair, lexical_search, license_scan, line_dedup, mixing, neighbours, packing, secret_scan, simhash, toxicity, vector_groups
 from lapframe.llm.common import documents, text_of
 from lapframe.llm.ordering import in_descending_ranges
 from lapframe.llm.phrase_fingerprint import likeness, phrase_fingerprint
@@ -102,6 +102,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0)
 
 
+def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and near-duplicate group of every vector, among those with its label."""
+    return vector_groups.link_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by its terms."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """How well phrase fingerprints recognise a text whose last third is replaced, and tell apart another one.
 
