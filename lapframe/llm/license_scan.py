@@ -97,6 +97,9 @@ LICENSES = {
     "zpl": ("zope", r"zope public license(?: version \d \d| \d \d)?", r"zpl \d \d"),
 }
 
+#: Licenses that people name by a short word alone, with or without a version: "GPLv3", "the LGPL 2.1", "BSD".
+SHORT_NAMES = ["agpl", "apache", "bsd", "cddl", "epl", "gfdl", "gpl", "isc", "lgpl", "mit", "mpl", "ofl", "sspl", "wtfpl", "zlib"]
+
 #: Sentences that stand in a license's own text: label, keyword, pattern.
 EXCERPTS = [
     ("apache", "apache", r"licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"),
@@ -142,6 +145,11 @@ def signature_rules() -> list[Rule]:
     rules += [rule(x, "spdx", rf"spdx license identifier (?:{short})", 1, 1.0) for x, (_, _, short) in LICENSES.items()]
     rules += [rule(x, "under", rf"{grant}(?:{name}|{short})", 2, 0.9) for x, (_, name, short) in LICENSES.items()]
     rules += [rule(x, keyword, name, 3, 0.6) for x, (keyword, name, _) in LICENSES.items()]
+    for x in SHORT_NAMES:
+        brief = rf"{x}(?: ?v? ?\d(?: \d)?)?(?: only| or later)?"
+        rules += [rule(x, "under", rf"{grant}(?:gnu )?{brief}(?: licen[cs]e)?", 2, 0.9), rule(x, "licensed", rf"{brief} licensed", 2, 0.9)]
+        # By itself, only a name with its version is telling enough.
+        rules += [rule(x, f"{x}v{n}", rf"{x}v{n}(?: \d)?(?: only| or later)?", 3, 0.6) for n in (1, 2, 3)]
     return rules
 
 

@@ -7,7 +7,9 @@
    every line of a shared passage lies in a run of that passage.
 2. Each pair is aligned by patience diff: lines that occur once in both are anchors if their order
    agrees, and the alignment grows between and around them.
-3. Aligned blocks with enough words are deleted from the later document. The first
+3. Passages that the later document repeats, or has in another order, have no place in one alignment. Where it leaves
+   out lines that both documents have, these are aligned by runs of equal lines.
+4. Aligned blocks with enough words are deleted from the later document. The first
    document with a line has no earlier one to be aligned with, so every passage stays once.
 """
 
@@ -16,6 +18,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapframe.llm.common import with_columns_last
+from lapframe.llm.common import count_words, with_columns_last
 from lapframe.warehouse.storage import freeze
 
 #: A line in at most so many documents is rare.
@@ -78,8 +81,43 @@ def patience_matches(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(matches)
 
 
+def shortest_runs(lines: list[int], words: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """Starts and ends of the shortest runs with at least ``least_words`` words, from each line onwards and backwards."""
+    total, end = [0, *accumulate(words)], 0
+    for start in range(len(lines)):
+        while end < len(lines) and total[end] - total[start] < least_words:
+            end += 1
+        if total[end] - total[start] < least_words:
+            break
+        yield start, end
+    start = 0
+    for end in range(1, len(lines) + 1):
+        while total[end] - total[start + 1] >= least_words:
+            start += 1
+        if total[end] - total[start] >= least_words:
+            yield start, end
+
+
+def shared_runs(later: list[int], earlier: list[int], words: list[int], least_words: int) -> set[int]:
+    """Places in ``later`` of lines in a run with at least ``least_words`` words that ``earlier`` has too."""
+    counted = dict(zip(later, words))
+    # A line of the earlier document that the later one lacks ends every run.
+    runs, held = set(), []
+    for line in [*earlier, None]:
+        if line in counted:
+            held.append(line)
+        elif held:
+            runs.update(tuple(held[a:b]) for a, b in shortest_runs(held, [counted[x] for x in held], least_words))
+            held = []
+    found: set[int] = set()
+    for start, end in shortest_runs(later, words, least_words):
+        if tuple(later[start:end]) in runs:
+            found.update(range(start, end))
+    return found
+
+
 def shared_lines(later: list[int], earlier: list[int], words: list[int], least_words: int) -> list[int]:
-    """Places in ``later`` of aligned blocks that have at least ``least_words`` words."""
+    """Places in ``later`` of common blocks that have at least ``least_words`` words."""
     found: list[int] = []
     block: list[int] = []
     last = (-2, -2)
@@ -90,6 +128,9 @@ def shared_lines(later: list[int], earlier: list[int], words: list[int], least_w
             block = []
         block.append(match[0])
         last = match
+    aligned, held = set(found), set(earlier)
+    if any(line in held and i not in aligned for i, line in enumerate(later)):
+        return sorted(aligned | shared_runs(later, earlier, words, least_words))
     return found
 
 
@@ -173,7 +214,7 @@ def shared_line_marks(keyed: DataFrame, rare: int = RARE, long: int = LONG) -> D
         keyed.select(
             "key",
             F.transform(split, lambda line: F.xxhash64(line)).alias("lines"),
-            F.transform(split, lambda line: F.size(F.split(F.trim(line), r"\s+"))).alias("words"),
+            F.transform(split, count_words).alias("words"),
         ).dropDuplicates(["key"])
     )
     clues = _clues(documents, long)

@@ -17,14 +17,14 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Classes of names in a fingerprint, each kept as four hexadecimal digits.
+#: Classes of names in a fingerprint, each kept as eight hexadecimal digits.
 CLASSES = 64
 #: Levels of phrases that are fingerprinted. Those of the first level (about 4 bytes) are common to most texts, so
 #: each counts together with the two after it.
 LEVELS = 3
 #: Bytes of text parsed at a time; a longer text is parsed by itself.
 AT_ONCE = 1 << 20
-_EMPTY = np.uint16(0xFFFF)
+_EMPTY = np.uint32(0xFFFFFFFF)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def _toss(symbols: np.ndarray, first: np.ndarray) -> np.ndarray:
     before[1:] = symbols[:-1]
     before[first] = ~symbols[first]
     differ = symbols ^ before
-    bit = np.bitwise_count(differ & (~differ + symbols.dtype.type(1)) - symbols.dtype.type(1))
+    bit = np.bitwise_count((differ & (~differ + symbols.dtype.type(1))) - symbols.dtype.type(1))
     value = (symbols >> bit.astype(symbols.dtype)) & symbols.dtype.type(1)
     return (2 * bit + value.astype(np.uint8)).astype(np.uint8)
 
@@ -97,21 +97,21 @@ def sketch_texts(texts: list[bytes]) -> np.ndarray:
         symbols, first = _next_level(symbols, first)
         text = np.repeat(np.arange(len(texts)), np.diff(first, append=len(symbols)))
         names = symbols if level else _with_two_after(symbols, text)
-        kept = np.minimum(names >> np.uint64(48), np.uint64(0xFFFE)).astype(np.uint16)
+        kept = np.minimum(names >> np.uint64(32), np.uint64(0xFFFFFFFE)).astype(np.uint32)
         np.minimum.at(sketch, text * CLASSES + (names % np.uint64(CLASSES)).astype(np.int64), kept)
     return sketch.reshape(-1, CLASSES)
 
 
 def fingerprint_all(texts: list[str]) -> list[str]:
     """Fingerprint of each text as hexadecimal digits; an empty text has only the digit f."""
-    found = ["f" * 4 * CLASSES] * len(texts)
+    found = ["f" * 8 * CLASSES] * len(texts)
     waiting: list[tuple[int, bytes]] = []
     size = 0
     for i, text in enumerate([*texts, None]):
         if text is None or size > AT_ONCE:
             if waiting:
                 for (at, _), row in zip(waiting, sketch_texts([t for _, t in waiting])):
-                    found[at] = row.astype(">u2").tobytes().hex()
+                    found[at] = row.astype(">u4").tobytes().hex()
             waiting, size = [], 0
         if text:
             waiting.append((i, text.encode("utf-8", "surrogatepass")))
@@ -130,7 +130,7 @@ def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
     """Estimated share of phrases that two fingerprints' texts have in common: 1 for equal ones, 0 for none."""
     if one.empty:
         return pd.Series(dtype=float)
-    a, b = (np.frombuffer(bytes.fromhex("".join(x)), ">u2").reshape(-1, CLASSES) for x in (one, other))
+    a, b = (np.frombuffer(bytes.fromhex("".join(x)), ">u4").reshape(-1, CLASSES) for x in (one, other))
     held = (a != _EMPTY) | (b != _EMPTY)
     jaccard = ((a == b) & held).sum(axis=1) / np.maximum(held.sum(axis=1), 1)
     return pd.Series(np.where(held.any(axis=1), 2 * jaccard / (1 + jaccard), 1.0), index=one.index)

@@ -158,10 +158,17 @@ def near_duplicates(
 def keep_one_of_each(
     documents: DataFrame, shingle: int = 4, radius: int = 4, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+    """One document of each group of near-duplicates: the one with the smallest id.
 
-    Rows that repeat an id stay or go together, and rows with a NULL id stay.
+    A NULL id counts as larger than any other. Of rows that repeat an id, and of rows without one, the text's hash
+    decides; of rows with the same id and text one stays.
     """
-    groups = near_duplicates(documents.filter(F.col(id_column).isNotNull()), shingle, radius, id_column, text_column)
-    dropped = groups.filter(F.col(id_column) != F.col("component_id")).select(F.col(id_column))
-    return documents.join(dropped, id_column, "left_anti").select(*documents.columns)
+    key = F.struct(F.col(id_column).isNull().alias("unknown"), F.col(id_column).alias("id"), F.xxhash64(text_of(text_column)).alias("hash"))
+    keyed = documents.select(F.struct("*").alias("row"), key.alias("key"), F.col(text_column).alias("text"))
+    groups = near_duplicates(keyed, shingle, radius, "key", "text").groupBy("key").agg(F.min("component_id").alias("first"), F.count("*").alias("n"))
+    groups = freeze(groups.filter((F.col("key") != F.col("first")) | (F.col("n") > 1)))
+    kept = keyed.join(groups.select("key"), "key", "left_anti").select("row")
+    repeated = groups.filter(F.col("key") == F.col("first")).select("key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(keyed.join(repeated, "key", "left_semi").groupBy("key").agg(F.first("row").alias("row")).select("row"))
+    return kept.select("row.*")

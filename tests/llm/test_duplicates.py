@@ -13,7 +13,7 @@ from lapframe.llm.components import connected_components
 from lapframe.llm.line_dedup import delete_shared_lines, patience_matches
 from lapframe.llm.neighbours import BinaryCodes, CodeIndex, nearest_neighbours
 from lapframe.llm.ordering import in_descending_ranges
-from lapframe.llm.phrase_fingerprint import fingerprint_all, likeness
+from lapframe.llm.phrase_fingerprint import _toss, fingerprint_all, likeness
 from lapframe.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_fingerprints
 from llm.helpers import documents
 
@@ -53,8 +53,11 @@ def test_near_duplicates_with_odd_rows(spark):
     texts = [sentence(1, 400), sentence(2), sentence(1, 400) + " end", None, "", sentence(2)]
     rows = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
     assert rows == {0: 0, 1: 1, 2: 0, 3: 3, 4: 3, 5: 1}
-    kept = keep_one_of_each(documents(spark, texts).unionByName(documents(spark, ["x"]).withColumn("doc_id", F.lit(None).cast("long"))))
-    assert sorted((r["doc_id"] for r in kept.collect()), key=str) == [0, 1, 3, None]
+    unknown = documents(spark, ["x", "x", texts[1], "y"]).withColumn("doc_id", F.lit(None).cast("long"))
+    table = documents(spark, texts).unionByName(unknown)
+    repeated = table.unionByName(table.limit(2)).unionByName(documents(spark, ["z", "z"]).withColumn("doc_id", F.lit(9).cast("long")))
+    kept = [tuple(r) for r in keep_one_of_each(repeated).select("doc_id", "text").collect()]
+    assert sorted(kept, key=str) == sorted([(0, texts[0]), (1, texts[1]), (3, None), (9, "z"), (None, "x"), (None, "y")], key=str)
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
@@ -102,6 +105,53 @@ def test_passages_go_whose_lines_stand_apart_in_earlier_documents(spark):
     assert found[7] == "\n".join(["a", passage[-1], "b"]) and found[8] == "c\nd"
 
 
+def expected_texts(texts, least):
+    """Each text without the lines that lie in a block with enough words of an earlier text."""
+    split = [t.split("\n") for t in texts]
+    for i, later in enumerate(split):
+        gone = set()
+        for earlier in split[:i]:
+            for a in range(len(later)):
+                for b in range(len(earlier)):
+                    n = 0
+                    while a + n < len(later) and b + n < len(earlier) and later[a + n] == earlier[b + n]:
+                        n += 1
+                    if sum(len(x.split()) for x in later[a : a + n]) >= least:
+                        gone.update(range(a, a + n))
+        yield "\n".join(line for j, line in enumerate(later) if j not in gone)
+
+
+def test_deleted_lines_equal_brute_force(spark):
+    menu = "\n\n".join(f"item{i}" for i in range(11))
+    one, other = ("\n".join(sentence(seed + i, 9) for i in range(4)) for seed in (40, 50))
+    texts = [
+        f"a\n{one}\nb\n{other}\nc\n{menu}",
+        f"own\n{menu}\nend",  # few words between many blank lines
+        f"d\n{one}\ne\n{one}\nf",  # repeated in the later document
+        f"{other}\ng\n{one}",  # in another order
+        f"\t{one}\nh\n\n\t\n{other}\n",
+    ]
+    pick = random.Random(9)
+    lines = ["", "\t", "one", "two words", *(sentence(60 + i, 6) for i in range(5))]
+    texts += ["\n".join(pick.choices(lines, k=pick.randrange(1, 14))) for _ in range(60)]
+    found = {r["doc_id"]: r["text"] for r in delete_shared_lines(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == list(expected_texts(texts, 20))
+    assert found[1] == texts[1] and found[2] == "d\ne\nf" and found[3] == "g"
+
+
+def test_neighbours_that_differ_get_labels_that_differ():
+    draw = np.random.default_rng(10)
+    for kind in (np.uint8, np.uint64):
+        symbols = draw.integers(0, np.iinfo(kind).max, 2000, dtype=kind)
+        labels = _toss(symbols, np.array([0, 700]))
+        for i in range(1, len(symbols)):
+            if i != 700 and symbols[i] != symbols[i - 1]:
+                differ = int(symbols[i]) ^ int(symbols[i - 1])
+                bit = (differ & -differ).bit_length() - 1
+                assert labels[i] == 2 * bit + (int(symbols[i]) >> bit & 1)
+                assert i == 1 or i == 701 or symbols[i - 1] == symbols[i - 2] or labels[i] != labels[i - 1]
+
+
 def test_phrase_fingerprints_ignore_offsets():
     text = sentence(5, 400)
     same, shifted, other, empty = fingerprint_all([text, "zz " + text, sentence(6, 400), ""])

@@ -131,3 +131,29 @@ def test_pipeline_runs(spark, data_root, folder):
     packed = corpus_pipeline.run(spark, str(data_root / folder))
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 2048").count() == 0
     assert packed.count() > 100
+
+
+def test_pipeline_stages_keep_what_they_should(spark, data_root):
+    stages = dict(corpus_pipeline.STAGES)
+    passage = "\n".join(" ".join(f"p{i}{j}" for j in range(12)) for i in range(4))
+    long = " ".join(f"w{i * i % 977}" for i in range(600))
+    texts = [f"first\n{passage}", f"second\n{passage}\nown line", long, long + " end", long, None, "short"]
+    rows = documents(spark, texts, ["a", "a", "b", "b", "b", None, "a"])
+
+    lines = {r["doc_id"]: r for r in stages["line dedup"](spark, rows, "").collect()}
+    assert len(lines) == len(texts) and lines[0]["text"] == texts[0]
+    assert lines[1]["text"] == "second\nown line" and lines[1]["n_chars"] == len("second\nown line")
+
+    kept = stages["near-duplicates"](spark, rows, "")
+    assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 5, 6]
+
+    mixed = stages["source mix"](spark, rows, "").collect()
+    assert {r["doc_id"] for r in mixed} <= set(range(7)) and all(r["text"] == texts[r["doc_id"]] for r in mixed)
+
+    folder = str(data_root / "sf0.01")
+    table = spark.read.parquet(f"{folder}/documents.parquet")
+    toxic = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "toxic")
+    left = stages["toxicity"](spark, table, folder)
+    shares = {r["toxic"]: r["kept"] for r in table.join(toxic, "doc_id").join(left.select("doc_id", F.lit(1).alias("is_left")), "doc_id", "left")
+              .groupBy("toxic").agg(F.avg(F.coalesce("is_left", F.lit(0))).alias("kept")).collect()}
+    assert left.columns == table.columns and shares[0] > 0.98 and shares[1] < 0.2
