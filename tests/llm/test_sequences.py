@@ -140,11 +140,12 @@ def test_pipeline_stages_keep_what_they_should(spark, data_root):
     texts = [f"first\n{passage}", f"second\n{passage}\nown line", long, long + " end", long, None, "short"]
     rows = documents(spark, texts, ["a", "a", "b", "b", "b", None, "a"])
 
-    lines = {r["doc_id"]: r for r in stages["line dedup"](spark, rows, "").collect()}
+    without = stages["line dedup"](spark, rows, "")
+    lines = {r["doc_id"]: r for r in without.collect()}
     assert len(lines) == len(texts) and lines[0]["text"] == texts[0]
     assert lines[1]["text"] == "second\nown line" and lines[1]["n_chars"] == len("second\nown line")
 
-    kept = stages["near-duplicates"](spark, rows, "")
+    kept = stages["near-duplicates"](spark, without, "")
     assert kept.columns == rows.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 1, 2, 5, 6]
 
     mixed = stages["source mix"](spark, rows, "").collect()
