@@ -1,8 +1,9 @@
 """Fastest-lap telemetry: pick each car's best lap, fetch its samples, resample.
 
-Plan shape: the lap feed is reduced to one chosen lap per car and race before
-any sample is touched. The chosen laps are joined to the sample scan on the trace
-key; adaptive execution broadcasts them where their size in bytes allows.
+Plan shape: the lap feed is reduced to one chosen lap per car and race, and these are stored
+before any sample is touched. Spark then knows their real size: it sends them to the sample scan
+wherever the broadcast threshold allows, and samples are not shuffled to find the few that are wanted.
+Their seasons and championships filter the scan itself.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from lapframe.operators.resample import (
     latest_per_sample,
     resample,
 )
+from lapframe.warehouse.storage import store
 
 TRACE_KEYS = RACE_KEYS + ["DriverNumber", "LapNumber"]
 
@@ -29,9 +31,20 @@ TELEMETRY_COLUMNS = [
 ]
 
 
+def stored_laps(chosen: DataFrame) -> DataFrame:
+    """The chosen laps, as a small stored table."""
+    return store(chosen.select(*TRACE_KEYS, "Driver"), "chosen-laps")
+
+
+def within_races(feed: DataFrame, races: DataFrame) -> DataFrame:
+    """Rows of the seasons and the span of championships of ``races``, as plain filters that reach the scan."""
+    held = races.agg(F.collect_set("season"), F.min("series"), F.max("series")).first()
+    return feed.where(F.col("season").isin(sorted(held[0])) & F.col("series").between(held[1], held[2]))
+
+
 def lap_samples(samples: DataFrame, chosen: DataFrame) -> DataFrame:
     """Samples of the chosen laps only, with the chosen lap's driver abbreviation."""
-    cars = samples.where(F.col("LapNumber").isNotNull())
+    cars = within_races(samples, chosen).where(F.col("LapNumber").isNotNull())
     return cars.join(chosen.select(*TRACE_KEYS, "Driver"), TRACE_KEYS)
 
 
@@ -64,7 +77,7 @@ def build_telemetry(
 
     One row per race, driver and grid point; each trace appears once.
     """
-    chosen = pick_fastest_lap(current_laps)
+    chosen = stored_laps(pick_fastest_lap(current_laps))
     samples = lap_samples(raw_samples, chosen)
     keys = TRACE_KEYS + ["Driver"]
     grid = resample_traces(samples, keys, step, origin, min_samples)

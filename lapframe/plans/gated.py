@@ -86,7 +86,7 @@ class GatedFeeds:
         return T.qualifying_time_rejects(self.feed("raw_qualifying"))
 
     def telemetry(self, **kw) -> DataFrame:
-        # The chosen laps restrict the samples; a join on the race alone would shuffle them once more.
+        # The chosen laps alone restrict the samples to the races.
         return TM.build_telemetry(self.latest_laps(), raw.scan_samples(self.spark, self.folder), **kw)
 
     def pit_stops(self) -> DataFrame:

@@ -172,8 +172,8 @@ def driving_style_clusters(telemetry: DataFrame, k: int = 4, seed: int = 7) -> D
     corners = minima.where("_min").groupBy(*CAR).agg(F.avg("speed").alias("min_corner_speed"))
     # A channel that a car never reported counts as the mean of the others, so no driver is left out.
     feats = feats.join(corners, CAR, "left")
-    known = {c: F.coalesce(F.nanvl(c, F.lit(None)), F.avg(F.nanvl(c, F.lit(None))).over(Window.partitionBy()), F.lit(0.0)) for c in STYLE_FEATURES}
-    feats = freeze(feats.withColumns(known))  # small: one row per driver and race, read by every fitting step
+    feats = freeze(feats.withColumns({c: F.nanvl(c, F.lit(None)) for c in STYLE_FEATURES}))  # one row per driver and race, read by every fitting step
+    feats = feats.fillna({c: mean or 0.0 for c, mean in feats.agg(*(F.avg(c).alias(c) for c in STYLE_FEATURES)).first().asDict().items()})
     pipe = Pipeline(
         stages=[
             VectorAssembler(inputCols=STYLE_FEATURES, outputCol="raw_features"),

@@ -13,7 +13,7 @@ from lapframe.functions.columns import DEFAULT_SEASONS
 from lapframe.plans.gated import GatedFeeds
 from lapframe.sources.schemas import WAREHOUSE
 from lapframe.warehouse import storage
-from lapframe.warehouse.load import Warehouse, eligible_schedule, load_named
+from lapframe.warehouse.load import FACT_TABLES, Warehouse, eligible_schedule, load_named
 
 RACE = ["series", "raceId"]
 #: What tells rows of one race apart, per table.
@@ -56,21 +56,26 @@ def apply_corrections(
 ) -> DataFrame:
     """Load the stored races again whose rows differ from what the feeds give now; what changed per race and table.
 
-    Other races stay as they are. A run that stops part way leaves the rest different, so the next run
+    A stored race that may not be loaded any more, such as one moved to a later date, is removed. Other races stay as they are. A run that stops part way leaves the rest different, so the next run
     completes it; a run after that finds nothing.
     """
     wh = Warehouse(spark, warehouse)
-    held = storage.freeze(eligible_schedule(spark, folder, seasons, as_of).join(wh.loaded_races(), RACE, "left_semi"))
-    feeds = GatedFeeds(spark, folder, held)
+    seasons = list(seasons)
+    held = storage.freeze(wh.loaded_races().where(F.split_part("raceId", F.lit("_"), F.lit(1)).cast("int").isin(seasons)))
+    eligible = storage.freeze(eligible_schedule(spark, folder, seasons, as_of).join(held, RACE, "left_semi"))
+    feeds = GatedFeeds(spark, folder, eligible)
     feeds.store_latest_laps()
     found = []
     for table, row_keys in ROW_KEYS.items():
         columns = WAREHOUSE[table].fieldNames()
-        stored = wh.table(table).join(held.select(*RACE), RACE, "left_semi").select(*columns)
+        stored = wh.table(table).join(held, RACE, "left_semi").select(*columns)
         changes = row_changes(stored, feeds.table(table).select(*columns), row_keys)
         found.append(changes.select(*RACE, F.lit(table).alias("table_name"), "added", "removed", "changed"))
     report = storage.freeze(reduce(DataFrame.unionByName, found))
     outdated = [tuple(r) for r in report.select(*RACE).distinct().collect()]
     if outdated:
         load_named(spark, folder, wh, outdated, seasons, as_of)
+    gone = [tuple(r) for r in held.join(eligible, RACE, "left_anti").collect()]
+    for table in [*FACT_TABLES, "races"]:  # as in a load, a race counts as stored until everything else is done
+        storage.empty_partitions(spark, wh.path(table), WAREHOUSE[table], gone)
     return report

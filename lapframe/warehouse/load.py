@@ -195,13 +195,13 @@ def _telemetry_gaps(feeds: GatedFeeds) -> DataFrame:
     from lapframe.operators.laps import latest_laps, pick_fastest_lap
     from lapframe.operators.resample import DEFAULT_MIN_SAMPLES, latest_per_sample
     from lapframe.operators.tables import latest_results
-    from lapframe.operators.telemetry import TRACE_KEYS, lap_samples
+    from lapframe.operators.telemetry import TRACE_KEYS, lap_samples, stored_laps
 
     car = RACE_KEYS + ["DriverNumber"]
     laps = feeds.feed("raw_laps")
     cur = latest_laps(laps)
     chosen = pick_fastest_lap(cur)
-    samples = latest_per_sample(lap_samples(feeds.feed("raw_samples"), chosen), TRACE_KEYS)
+    samples = latest_per_sample(lap_samples(raw.scan_samples(feeds.spark, feeds.folder), stored_laps(chosen)), TRACE_KEYS)
     good = samples.where(F.col("Distance").isNotNull() & ~F.isnan("Distance"))
     depth = good.groupBy(*TRACE_KEYS).agg(F.count_distinct("Distance").alias("_nd"))
     entrants = latest_results(feeds.feed("raw_results")).select(*car, "Abbreviation")

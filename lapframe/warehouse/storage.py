@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -46,6 +49,29 @@ def freeze(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder and read it back: Spark then plans with its real size."""
+    path = fresh_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def rows_of(table: DataFrame, wanted: DataFrame, keys: list[str], most: int = 500) -> DataFrame:
+    """Rows of a stored table whose partition keys are among those of ``wanted``.
+
+    Up to ``most`` different keys become plain filters, so Spark reads only their partitions; more are joined.
+    """
+    found = wanted.select(*keys).distinct().limit(most + 1).collect()
+    if len(found) > most:
+        return table.join(wanted.select(*keys).distinct(), keys, "left_semi")
+    first, *rest = keys
+    held: dict = {}
+    for row in found:
+        held.setdefault(tuple(row[1:]), []).append(row[0])
+    matches = (reduce(and_, (F.col(k) == v for k, v in zip(rest, others)), F.col(first).isin(firsts)) for others, firsts in held.items())
+    return table.where(reduce(or_, matches, F.lit(False)))
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored table in its declared column order (partition columns come back last)."""
     try:
@@ -107,7 +133,6 @@ def empty_partitions(spark: SparkSession, path: str, schema: StructType, races:
         f"PARTITIONED BY (series, raceId) LOCATION '{path}'"
     )
     try:
-        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_cols)
         for series, race_id in races:
             s = series.replace("'", "\\'")

@@ -74,12 +74,6 @@ def test_latest_row_is_taken_whole(spark):
     assert sorted(map(tuple, latest.collect())) == [(1, None, 5.0, 2), (2, 2.0, 1.0, 1)]
 
 
-def test_telemetry_is_planned_without_running_a_job(spark, small):
-    before = spark.sparkContext.statusTracker().getJobIdsForGroup(None)
-    jobs.build_telemetry(spark, small)
-    assert list(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) == list(before)
-
-
 def test_weather_effects_equal_a_full_least_squares_fit(spark):
     draw = np.random.default_rng(3)
     rows = []
