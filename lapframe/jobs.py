@@ -19,6 +19,8 @@ from lapframe.operators import schedule as S
 from lapframe.operators import telemetry as TM
 from lapframe.operators import tables as T
 from lapframe.plans import lap_analysis as LA
+from lapframe.plans import centreline as CL
+from lapframe.plans import duels as DU
 from lapframe.plans import race_replay as RR
 from lapframe.plans import strategy as ST
 from lapframe.plans import weather as WE
@@ -26,14 +28,18 @@ from lapframe.plans import models as MD
 from lapframe.plans import race_control as RC
 from lapframe.plans import results_analysis as RA
 from lapframe.plans import sample_analysis as SA
+from lapframe.plans import strength as SG
 from lapframe.plans import telemetry_analysis as TA
+from lapframe.plans import title as TI
 from lapframe.plans import validation as VA
 from lapframe.plans.gated import GatedFeeds
 from lapframe.sources import raw
 from lapframe.warehouse import corrections as CO
 from lapframe.warehouse import dashboard as DB
+from lapframe.warehouse import history as HI
 from lapframe.warehouse import load as WL
 from lapframe.streaming import live as LV
+from lapframe.streaming import silence as SI
 from lapframe.warehouse import storage
 from lapframe.warehouse import upsert as UP
 
@@ -262,6 +268,11 @@ def optimal_pit_strategy(spark: SparkSession, folder: str) -> DataFrame:
     return ST.optimal_pit_strategy(clean_laps(spark, folder), raw.scan_laps(spark, folder), pit_loss(spark, folder))
 
 
+def pit_rejoin(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each car would rejoin if it pitted at the end of a lap."""
+    return ST.pit_rejoin(raw.scan_laps(spark, folder), pit_loss(spark, folder))
+
+
 # Classification analyses ---------------------------------------------------
 
 
@@ -305,6 +316,21 @@ def driver_elo_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return RA.driver_elo_ratings(all_results(spark, folder))
 
 
+def driver_team_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """How strong each driver and each team is, from all races of a championship together."""
+    return SG.driver_team_strength(raw.scan_results(spark, folder))
+
+
+def title_odds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's chance of the championship after every round."""
+    return TI.title_odds(raw.scan_session_results(spark, folder), raw.scan_schedule(spark, folder))
+
+
+def results_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Keep the versions of every session's classification in stored tables and return them."""
+    return HI.update_history(spark, root or storage.fresh_folder(spark, "history"), raw.scan_session_results(spark, folder))
+
+
 def safety_car_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Safety car periods per race from race control messages."""
     return RC.safety_car_periods(raw.scan_race_control(spark, folder))
@@ -382,6 +408,21 @@ def race_replay(spark: SparkSession, folder: str) -> DataFrame:
     return RR.race_replay(raw.scan_samples(spark, folder))
 
 
+def overtakes_on_track(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pass: who passed whom, on which lap and where."""
+    return DU.overtakes_on_track(raw.scan_samples(spark, folder), raw.scan_laps(spark, folder))
+
+
+def car_battles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which two cars ran within a second of each other."""
+    return DU.car_battles(raw.scan_samples(spark, folder))
+
+
+def track_centreline(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every car sample lies on its race's common track line."""
+    return CL.track_centreline(raw.scan_samples(spark, folder), all_telemetry(spark, folder), fastest_laps(spark, folder))
+
+
 def late_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Late corrections per race and raw table."""
     feeds = {
@@ -549,6 +590,11 @@ def live_leaderboard(spark: SparkSession, folder: str, root: str | None = None)
     return LV.live_leaderboard(spark, folder, root or storage.fresh_folder(spark, "leaderboard"))
 
 
+def silent_car_alerts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Alerts for cars that stop sending samples while the race runs."""
+    return SI.silent_car_alerts(spark, folder, root or storage.fresh_folder(spark, "silence"))
+
+
 def live_lap_summary(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-lap telemetry summary kept current from the sample feed read as a stream."""
     return LV.live_lap_summary(spark, folder, root or storage.fresh_folder(spark, "lap_summary"))

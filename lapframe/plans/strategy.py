@@ -1,13 +1,14 @@
-"""The fastest way to run a race with each number of pit stops, from the tyre wear seen in it."""
+"""Pit strategy: the fastest way to run a race with each number of stops, and where a car would rejoin after one."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapframe.functions.columns import as_int, race_key
+from lapframe.functions.columns import CAR_KEYS, as_int, race_key
+from lapframe.operators.laps import latest_laps
 
 RACE = ["series", "raceId"]
 COMPOUNDS = ["SOFT", "MEDIUM", "HARD", "INTERMEDIATE", "WET"]
@@ -86,3 +87,33 @@ def optimal_pit_strategy(clean: DataFrame, raw_laps: DataFrame, losses: DataFram
         .groupBy(*RACE)
         .applyInPandas(search, SCHEMA)
     )
+
+
+def pit_rejoin(raw_laps: DataFrame, losses: DataFrame) -> DataFrame:
+    """Per car and lap: its position, and where and between which cars it would rejoin if it pitted then.
+
+    A stop costs the race's median loss. A lap ends when its time is up or, without a time, when the car's next lap starts; laps
+    with neither are left out. Times are compared in whole and half milliseconds, so exactly. The cars
+    on one lap travel as an array: there are no more of them than cars in the race.
+    """
+    car = Window.partitionBy(*CAR_KEYS).orderBy("LapNumber")
+    follows = F.lead("LapNumber").over(car) == F.col("LapNumber") + 1
+    end = F.coalesce(F.col("LapStartTime") + F.col("LapTime"), F.when(follows, F.lead("LapStartTime").over(car)))
+    ends = latest_laps(raw_laps).select("series", race_key().alias("raceId"), F.col("Driver").alias("driverId"), as_int("LapNumber").alias("lap"), end.cast("double").alias("end"))
+    cost = losses.groupBy(*RACE).agg(F.percentile(F.round(F.col("loss") * 1000), F.lit(0.5)).alias("cost"))
+    together = Window.partitionBy(*RACE, "lap")
+    laps = ends.where("end is not null").withColumn("cars", F.collect_list(F.struct("end", "driverId")).over(together)).join(cost, RACE, "left")
+    back = F.col("end") + F.col("cost")
+    others = F.filter("cars", lambda c: c["driverId"] != F.col("driverId"))
+    ahead, behind = F.filter(others, lambda c: c["end"] < back), F.filter(others, lambda c: c["end"] >= back)
+    # The nearest car ahead ended last; of several, the smaller id counts.
+    last = F.array_max(F.transform(ahead, lambda c: c["end"]))
+    before = F.array_min(F.filter(ahead, lambda c: c["end"] == last))
+    after = F.array_min(behind)
+    return laps.select(
+        *RACE, "driverId", "lap",
+        (F.size(F.filter("cars", lambda c: c["end"] < F.col("end"))) + 1).alias("position"),
+        F.when(F.col("cost").isNotNull(), F.size(ahead) + 1).alias("rejoin_position"),
+        before["driverId"].alias("car_ahead"), ((back - before["end"]) / 1000).alias("gap_ahead"),
+        after["driverId"].alias("car_behind"), ((after["end"] - back) / 1000).alias("gap_behind"),
+    )
