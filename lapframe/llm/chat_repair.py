@@ -7,8 +7,8 @@ turns may be put in between; each of these has a cost. Dynamic programming finds
 The state after a turn is the role of the last turn, so what a stretch of turns costs is a small
 table from the state before it to the state after it, and tables of neighbouring stretches combine. A
 conversation of any length is therefore cut into stretches of a fixed number of turns: each is costed by itself, the tables
-of a conversation decide where each stretch begins and ends, and each stretch is then repaired
-by itself. No task holds more than one stretch of turns.
+decide where each stretch begins and ends, and each stretch is then repaired by itself. The tables of a very
+long conversation combine in levels. No task holds more than one stretch of turns, or as many tables, of a conversation.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lapframe.llm.common import broadcast_if_small
 from lapframe.warehouse.storage import freeze
@@ -117,6 +118,39 @@ def cut_stretches(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     return short.unionByName(ranked).groupBy("chat", "stretch").agg(F.sort_array(F.collect_list("given")).alias("given"))
 
 
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _combined(tables: pd.Series) -> pd.Series:
+    """One cost table for neighbouring stretches."""
+    return tables.map(lambda held: reduce(_after, (np.reshape(t, NOTHING.shape) for t in held), NOTHING).ravel())
+
+
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
+def _states(tables: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
+    """States between neighbouring stretches on the cheapest way; a negative last one stands for any end."""
+    rows = zip(tables, first, last)
+    return pd.Series([_cheapest([np.reshape(t, NOTHING.shape) for t in held], a, ENDS if b < 0 else (b,)) for held, a, b in rows], dtype=object)
+
+
+def stretch_borders(tables: DataFrame, most: int = STRETCH) -> DataFrame:
+    """``chat``, ``stretch`` and the states ``first`` and ``last`` that it lies between on the cheapest way.
+
+    ``tables`` has ``chat``, ``stretch`` (numbered from 0) and ``costs``. Up to ``most`` neighbouring tables combine
+    into one of a higher level; the borders found there bound those within.
+    """
+    held = F.sort_array(F.collect_list(F.struct("stretch", "costs"))).alias("held")
+    blocks = tables.groupBy("chat", F.floor(F.col("stretch") / most).alias("block")).agg(held)
+    if (tables.agg(F.max("stretch")).first()[0] or 0) < most:
+        bounded = blocks.withColumns({"from": F.lit(START), "to": F.lit(-1)})
+    else:
+        blocks = freeze(blocks)
+        above = stretch_borders(freeze(blocks.select("chat", F.col("block").alias("stretch"), _combined("held.costs").alias("costs"))), most)
+        bounded = blocks.join(above.select("chat", F.col("stretch").alias("block"), F.col("first").alias("from"), F.col("last").alias("to")), ["chat", "block"])
+    states = bounded.select("chat", "held", _states("held.costs", "from", "to").alias("states"))
+    return states.select("chat", "states", F.posexplode("held.stretch").alias("i", "stretch")).select(
+        "chat", "stretch", F.get("states", F.col("i")).alias("first"), F.get("states", F.col("i") + 1).alias("last")
+    )
+
+
 def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """One row per turn of the repaired conversations, inserted ones included, and its rendered ``piece``.
 
@@ -140,19 +174,7 @@ def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> Da
     def costs(numbers: pd.Series) -> pd.Series:
         return numbers.map(lambda given: stretch_costs([n - 1 for n in given]).ravel())
 
-    @F.pandas_udf("array<int>")
-    def borders(tables: pd.Series) -> pd.Series:
-        shape = (START + 1, START + 1)
-        return tables.map(lambda held: _cheapest([np.reshape(t, shape) for t in held], START, ENDS))
-
-    tables = stretches.select("chat", "stretch", costs("given.number").alias("costs"))
-    in_order = F.sort_array(F.collect_list(F.struct("stretch", "costs")))
-    states = tables.groupBy("chat").agg(in_order.alias("held")).select("chat", "held", borders("held.costs").alias("states"))
-    entered = freeze(
-        states.select("chat", "states", F.posexplode("held.stretch").alias("i", "stretch")).select(
-            "chat", "stretch", F.get("states", F.col("i")).alias("first"), F.get("states", F.col("i") + 1).alias("last")
-        )
-    )
+    entered = freeze(stretch_borders(freeze(stretches.select("chat", "stretch", costs("given.number").alias("costs"))), stretch))
     schema = "array<struct<turn:bigint,part:int,given_role:string,role:string,action:string,piece:string>>"
 
     @F.pandas_udf("long")

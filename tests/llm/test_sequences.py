@@ -48,6 +48,20 @@ def test_repair_is_cheapest_and_independent_of_stretches(spark):
     assert C.repair_conversations(table.limit(0)).count() == 0
 
 
+def test_borders_are_cheapest_however_many_tables_combine(spark):
+    draw = random.Random(6)
+    roles = [draw.randrange(3) for _ in range(45)]
+    rows = [({"conv_id": c}, i, C.stretch_costs([r]).ravel().tolist()) for c in (1, None) for i, r in enumerate(roles[: 45 if c else 7])]
+    tables = spark.createDataFrame(rows, "chat struct<conv_id:long>, stretch long, costs array<double>")
+    for n, chat in ((45, "chat.conv_id = 1"), (7, "chat.conv_id is null")):
+        best = C.stretch_costs(roles[:n])[C.START, list(C.ENDS)].min()
+        for most in (1000, 3):
+            found = C.stretch_borders(tables, most).filter(chat).orderBy("stretch").collect()
+            assert len(found) == n and found[0]["first"] == C.START and found[-1]["last"] in C.ENDS
+            assert all(a["last"] == b["first"] for a, b in zip(found, found[1:]))
+            assert cost_of(roles[:n], [r["last"] for r in found]) == best
+
+
 def test_long_conversations_are_cut_by_rank(spark):
     # Made-up chat turns: most have no conversation and no number, or numbers that start again.
     draw = random.Random(5)
