@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import tempfile
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import timedelta
 from itertools import product
 from statistics import median
 
@@ -18,15 +18,8 @@ from lapframe.plans.strength import driver_team_strength
 from lapframe.plans.title import title_odds
 from lapframe.sources import raw
 from lapframe.warehouse.history import known_at, update_history
-
-START = datetime(2025, 3, 1)
-
-
-def feed(spark, name, rows):
-    """Rows given as dictionaries, in a feed's columns; all else is NULL."""
-    schema = raw.RAW[name]
-    return spark.createDataFrame([tuple(({"fetched_at": START} | r).get(f) for f in schema.fieldNames()) for r in rows], schema)
-
+from helpers import FETCHED as START
+from helpers import feed
 
 def test_strengths_are_the_best_there_are(spark):
     pick = random.Random(13)
