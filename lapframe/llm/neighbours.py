@@ -6,8 +6,8 @@ of the vectors by its value. If two codes differ in at most ``r`` of their bits,
 of ``m`` substrings they differ in at most ``r / m`` bits: probing every value that close, in every index,
 finds all codes within the radius. Those are ranked by the exact cosine.
 
-The radius is learned too: the distance that holds nearly all true neighbours of a sample. Vectors and
-queries are searched in tiles, each task with the index of one tile.
+The radius is learned too: the distance that holds nearly all true neighbours of a sample. Vectors are
+searched in tiles. A tile is sent to one task, which indexes it once; the queries, which are fewer, follow in groups.
 """
 
 from __future__ import annotations
@@ -90,38 +90,42 @@ def cosine(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
     return dots / (np.sqrt((vectors * vectors).sum(axis=1)) * np.sqrt((query * query).sum()))
 
 
-def search_tile(
-    model: BinaryCodes, ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
-) -> Iterator[tuple]:
-    """(query, neighbour, cosine) of the ``k`` best in the tile of each query, itself left out.
-
-    Where fewer than ``k`` codes lie within the radius, it grows until there are enough.
-    """
-    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    index = CodeIndex(model.encode(unit))
-    asked = queries / np.linalg.norm(queries, axis=1, keepdims=True)
-    for query_id, query, direction, code in zip(query_ids, queries, asked, model.encode(asked)):
-        radius, others = model.radius, len(ids) - int((ids == query_id).sum())
-        while True:
-            places = index.within_radius(code, radius)
-            places = places[ids[places] != query_id]
-            if len(places) >= min(k, others):
-                break
-            radius += 4
-        if len(places) > k:  # rounding apart, only these can be among the best
-            rough = unit[places] @ direction
-            places = places[rough >= np.partition(rough, -k)[-k] - 1e-9]
-        score = cosine(vectors[places], query)
-        for i in np.lexsort((ids[places], -score))[:k]:
-            yield int(query_id), int(ids[places[i]]), float(score[i])
+class Tile:
+    """Some of the vectors, indexed."""
+
+    def __init__(self, model: BinaryCodes, ids: np.ndarray, vectors: np.ndarray):
+        self.model, self.ids, self.vectors = model, ids, vectors
+        self.unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        self.index = CodeIndex(model.encode(self.unit))
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple]:
+        """(query, neighbour, cosine) of the ``k`` best of each query, itself left out.
+
+        Where fewer than ``k`` codes lie within the radius, it grows until there are enough.
+        """
+        asked = queries / np.linalg.norm(queries, axis=1, keepdims=True)
+        for query_id, query, direction, code in zip(query_ids, queries, asked, self.model.encode(asked)):
+            radius, others = self.model.radius, len(self.ids) - int((self.ids == query_id).sum())
+            while True:
+                places = self.index.within_radius(code, radius)
+                places = places[self.ids[places] != query_id]
+                if len(places) >= min(k, others):
+                    break
+                radius += 4
+            if len(places) > k:  # rounding apart, only these can be among the best
+                rough = self.unit[places] @ direction
+                places = places[rough >= np.partition(rough, -k)[-k] - 1e-9]
+            score = cosine(self.vectors[places], query)
+            for i in np.lexsort((self.ids[places], -score))[:k]:
+                yield int(query_id), int(self.ids[places[i]]), float(score[i])
 
 
 def _tiles(vectors: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
-    """Rows gathered in tiles of about ``size``: the tile's number and arrays of ids and vectors."""
+    """Rows gathered in tiles of about ``size`` (the tile's number and arrays of ids and vectors), and how many there are."""
     parts = max(1, -(-vectors.count() // size))
     part = F.pmod(F.xxhash64("id", F.lit(name)), F.lit(parts)).cast("int").alias(name)
     gathered = vectors.groupBy(part).agg(F.collect_list(F.struct("id", "vector")).alias("held"))
-    return gathered.select(name, F.col("held.id").alias(f"{name}_ids"), F.flatten("held.vector").alias(f"{name}_vectors")), parts
+    return gathered.select(name, F.col("held.id").alias("ids"), F.flatten("held.vector").alias("vectors")), parts
 
 
 def usable(vector: Column) -> Column:
@@ -150,20 +154,25 @@ def nearest_neighbours(
         rows = freeze(rows.filter(F.size("vector") == width["width"]).dropDuplicates(["id"]))
         drawn = rows.orderBy(F.xxhash64("id"), "id").limit(MAX_SAMPLE).select("vector").toPandas()
         model = BinaryCodes(np.stack(drawn["vector"].to_numpy()), k)
-        tiles, _ = _tiles(rows.select("id", "vector"), TILE, "tile")
-        queries, parts = _tiles(rows.filter("asks").select("id", "vector"), QUERY_TILE, "asked")
-        every = tiles.withColumn("asked", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        tiles, parts = _tiles(rows.select("id", "vector"), TILE, "tile")
+        queries, _ = _tiles(rows.filter("asks").select("id", "vector"), QUERY_TILE, "asked")
+        everywhere = queries.select(F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("tile"), "ids", "vectors", F.lit(True).alias("asks"))
+        sent = tiles.withColumn("asks", F.lit(False)).unionByName(everywhere).repartitionByRange(parts, "tile").sortWithinPartitions("tile", "asks")
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            indexed, tile = None, None
             for batch in batches:
-                for row in zip(*(batch.column(c) for c in ("tile_ids", "tile_vectors", "asked_ids", "asked_vectors"))):
-                    ids, held, query_ids, asked = (x.values.to_numpy() for x in row)
-                    shaped = held.reshape(len(ids), -1), query_ids, asked.reshape(len(query_ids), -1)
-                    best = list(zip(*search_tile(model, ids, *shaped, k))) or [()] * 3
+                for number, ids, vectors, asks in zip(*(batch.column(c) for c in ("tile", "ids", "vectors", "asks"))):
+                    ids, vectors = ids.values.to_numpy(), vectors.values.to_numpy().reshape(len(ids.values), -1)
+                    if not asks.as_py():
+                        indexed, tile = number, Tile(model, ids, vectors)
+                    if asks.as_py() is False or number != indexed:  # a tile may be empty
+                        continue
+                    best = list(zip(*tile.search(ids, vectors, k))) or [()] * 3
                     arrays = [pa.array(c, t) for c, t in zip(best, (pa.int64(), pa.int64(), pa.float64()))]
                     yield pa.RecordBatch.from_arrays(arrays, names=["query_id", "id", "score"])
 
-        found = every.join(queries, "asked").mapInArrow(search, schema)
+        found = sent.mapInArrow(search, schema)
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     ranked = found.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_column), "score")

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from lapframe.llm import neighbours
 from lapframe.llm.components import connected_components
 from lapframe.llm.line_dedup import delete_shared_lines, patience_matches
 from lapframe.llm.neighbours import BinaryCodes, CodeIndex, nearest_neighbours
@@ -195,3 +196,16 @@ def test_neighbours_with_ties_and_unusable_vectors(spark):
         hits += len(set(np.argsort(-score)[:5]) & set(group.vec_id))
     assert hits >= 0.9 * len(found)
     assert BinaryCodes(vectors, 5).encode(unit).shape == (600, 2)
+
+
+def test_neighbours_over_many_tiles_and_odd_tables(spark, monkeypatch):
+    vectors = np.random.default_rng(15).normal(size=(300, 8))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    asks = F.col("vec_id") % 10 == 0
+    whole = {tuple(r)[:3] for r in nearest_neighbours(rows, asks).collect()}
+    monkeypatch.setattr(neighbours, "TILE", 4)  # by chance, some tiles are empty
+    monkeypatch.setattr(neighbours, "QUERY_TILE", 7)
+    cut = {tuple(r)[:3] for r in nearest_neighbours(rows.unionByName(rows.limit(50)), asks).collect()}
+    assert len(cut) == 150 and len(cut & whole) > 130
+    assert nearest_neighbours(rows.limit(0), asks).count() == 0
+    assert [tuple(r) for r in nearest_neighbours(rows.filter("vec_id = 0"), asks).collect()] == []
