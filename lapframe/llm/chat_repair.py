@@ -14,7 +14,7 @@ long conversation combine in levels. No task holds more than one stretch of turn
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -38,7 +38,6 @@ STRETCH = 1_000
 ALIASES = {"human": "user", "prompter": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant", "ai": "assistant"}
 
 
-@cache
 def _insertions(state: int, role: int) -> tuple[int, ...]:
     """Roles of the fewest empty turns that let ``role`` follow ``state``."""
     paths = [(state, ())]
@@ -50,7 +49,6 @@ def _insertions(state: int, role: int) -> tuple[int, ...]:
     return (-1,)
 
 
-@cache
 def _options(role: int) -> tuple[np.ndarray, dict[tuple[int, int], tuple[bool, tuple[int, ...]]]]:
     """For a turn of a role (-1: unknown): cost from state to state, and how (merged?, inserted roles)."""
     costs, how = np.full((START + 1, START + 1), np.inf), {}
@@ -67,6 +65,10 @@ def _options(role: int) -> tuple[np.ndarray, dict[tuple[int, int], tuple[bool, t
     return costs, how
 
 
+#: The above for every role, so that no turn computes it again.
+OPTIONS = {role: _options(role) for role in range(-1, START)}
+
+
 def _after(before: np.ndarray, step: np.ndarray) -> np.ndarray:
     """Combine two cost tables: the cheapest way through any state in between."""
     return (before[:, :, None] + step[None, :, :]).min(axis=1)
@@ -77,7 +79,7 @@ NOTHING = np.where(np.eye(START + 1, dtype=bool), 0.0, np.inf)
 
 def stretch_costs(roles: list[int]) -> np.ndarray:
     """Cost table of a stretch of turns."""
-    return reduce(_after, (_options(r)[0] for r in roles), NOTHING)
+    return reduce(_after, (OPTIONS[r][0] for r in roles), NOTHING)
 
 
 def _cheapest(steps: list[np.ndarray], first: int, lasts: tuple[int, ...]) -> list[int]:
@@ -93,8 +95,8 @@ def _cheapest(steps: list[np.ndarray], first: int, lasts: tuple[int, ...]) -> li
 
 def repair_stretch(roles: list[int], first: int, last: int) -> list[tuple[int, bool, tuple[int, ...]]]:
     """Per turn: its new role, whether it is merged into the one before, and the roles inserted before it."""
-    states = _cheapest([_options(r)[0] for r in roles], first, (last,))
-    return [(new, *_options(r)[1][state, new]) for r, state, new in zip(roles, states, states[1:])]
+    states = _cheapest([OPTIONS[r][0] for r in roles], first, (last,))
+    return [(new, *OPTIONS[r][1][state, new]) for r, state, new in zip(roles, states, states[1:])]
 
 
 def cut_stretches(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import subprocess
+import sys
 import zlib
 from collections import defaultdict
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -62,6 +65,14 @@ def test_borders_are_cheapest_however_many_tables_combine(spark):
             assert cost_of(roles[:n], [r["last"] for r in found]) == best
 
 
+def test_repairs_run_where_the_library_is_not_installed(tmp_path):
+    sent = cloudpickle.dumps((C.repair_stretch, ([1, 1, 2], C.START, 2)))
+    load = "import pickle, sys; f, given = pickle.load(sys.stdin.buffer); print(f(*given)); assert 'lapframe' not in sys.modules"
+    clean = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", load], input=sent, capture_output=True, cwd=tmp_path, env=clean, check=True)
+    assert done.stdout.decode().strip() == str(C.repair_stretch([1, 1, 2], C.START, 2))
+
+
 def test_long_conversations_are_cut_by_rank(spark):
     # Made-up chat turns: most have no conversation and no number, or numbers that start again.
     draw = random.Random(5)
