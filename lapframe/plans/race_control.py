@@ -182,3 +182,27 @@ names AS (
 SELECT c.series, c.season, c.DriverNumber AS driver_number, n.Driver AS driverId, c.n_deleted, c.n_races
 FROM counts c JOIN names n USING (series, season, DriverNumber)
 """
+
+DELETED_LAP_MESSAGES_SQL = f"""
+WITH found AS (
+    SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+           regexp_extract(Message, '{DELETED_LAP_PATTERN}', ['car', 'driver', 'minutes', 'seconds', 'turn', 'lap', 'clock']) AS m
+    FROM raw_race_control WHERE regexp_matches(Message, '{DELETED_LAP_PATTERN}')
+)
+SELECT series, raceId, m.car AS driver_number, m.driver AS driverId, CAST(m.lap AS INTEGER) AS lap,
+       CAST(m.minutes AS INTEGER) * 60 + CAST(m.seconds AS DOUBLE) AS deleted_time, CAST(m.turn AS INTEGER) AS turn
+FROM found
+QUALIFY row_number() OVER (PARTITION BY series, raceId, m.car, CAST(m.lap AS INTEGER) ORDER BY driverId, deleted_time, turn) = 1
+"""
+
+RACE_CONTROL_ALERTS_SQL = """
+WITH messages AS (SELECT DISTINCT * EXCLUDE (fetched_at) FROM raw_race_control),
+classified AS (
+    SELECT *, CASE WHEN Message LIKE '%DELETED%' THEN 'deleted_lap' WHEN Message LIKE '%PENALTY%' THEN 'penalty'
+                   WHEN Category = 'SafetyCar' THEN 'safety_car' WHEN Category = 'Flag' THEN 'flag' END AS alert
+    FROM messages
+)
+SELECT series, CAST(season AS VARCHAR) || '_' || CAST(RoundNumber AS VARCHAR) AS raceId,
+       Date AS time, alert, RacingNumber AS racing_number, Message AS message
+FROM classified WHERE alert IS NOT NULL
+"""

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from lapframe.functions.columns import all_digits
+from lapframe.operators.laps import FASTEST_LAPS_SQL, LATEST_LAPS_CTE, PIT_STOPS_CTE
 from lapframe.operators.schedule import ELIGIBLE_CTE
+from lapframe.plans.race_control import SAFETY_CAR_PERIODS_SQL
 
 RACE = ["series", "raceId"]
 CAR = RACE + ["driverId"]
@@ -409,3 +411,32 @@ SELECT * FROM parts p
 WHERE EXISTS (SELECT 1 FROM races r WHERE r.series = p.series AND r.raceId = p.raceId)
   AND trim(text) IS NOT NULL AND trim(text) <> '' AND ({_clock_seconds_sql("text")}) IS NULL
 """
+
+RACE_SUMMARY_SQL = f"""
+WITH {LATEST_RESULTS_CTE}, {QUALIFYING_CTE}, {LATEST_LAPS_CTE}, {PIT_STOPS_CTE},
+fastest AS ({FASTEST_LAPS_SQL}),
+periods AS ({SAFETY_CAR_PERIODS_SQL}),
+entrants AS (
+    SELECT series, raceId, min(driverId) FILTER (WHERE position = 1) AS winner, count(*) AS n_entrants,
+           count(*) FILTER (WHERE regexp_full_match(ClassifiedPosition, '[0-9]+')) AS n_classified
+    FROM results GROUP BY ALL
+)
+SELECT e.series, e.raceId, winner,
+       (SELECT min(q.driverId) FROM qualifying q WHERE q.series = e.series AND q.raceId = e.raceId AND q.position = 1) AS pole,
+       (SELECT min(f.driverId) FROM fastest f WHERE f.series = e.series AND f.raceId = e.raceId AND f.lap_rank = 1) AS fastest_driver,
+       (SELECT min(f.lap_time) FROM fastest f WHERE f.series = e.series AND f.raceId = e.raceId) AS fastest_time,
+       n_entrants, n_classified,
+       (SELECT count(*) FROM stops s WHERE s.series = e.series AND s.raceId = e.raceId) AS n_stops,
+       (SELECT count(*) FROM periods p WHERE p.series = e.series AND p.raceId = e.raceId) AS n_sc_periods
+FROM entrants e
+"""
+
+DRIVER_SEASON_REPORT_SQL = f"""
+WITH {LATEST_RESULTS_CTE}, summary AS ({RACE_SUMMARY_SQL})
+SELECT r.series, r.season, r.driverId, count(*) AS races, count(*) FILTER (WHERE position = 1) AS wins,
+       count(*) FILTER (WHERE position <= 3) AS podiums, count(*) FILTER (WHERE s.pole = r.driverId) AS poles,
+       count(*) FILTER (WHERE s.fastest_driver = r.driverId) AS fastest_laps, sum(r.Points) AS points,
+       count(*) FILTER (WHERE r.ClassifiedPosition = 'R') AS retirements
+FROM results r JOIN summary s ON s.series = r.series AND s.raceId = r.raceId
+GROUP BY ALL
+"""
