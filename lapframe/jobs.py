@@ -38,6 +38,7 @@ from lapframe.warehouse import corrections as CO
 from lapframe.warehouse import dashboard as DB
 from lapframe.warehouse import history as HI
 from lapframe.warehouse import load as WL
+from lapframe.warehouse import sketches as SK
 from lapframe.streaming import live as LV
 from lapframe.streaming import silence as SI
 from lapframe.warehouse import storage
@@ -253,6 +254,12 @@ def approx_lap_time_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return LA.approx_lap_time_quantiles(raw.scan_laps(spark, folder))
 
 
+def lap_time_sketches(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Store mergeable sketches of clean lap times per race; the season's percentiles after every round, merged from them."""
+    stored = SK.update_sketches(spark, table or storage.fresh_folder(spark, "lap_time_sketches"), raw.scan_laps(spark, folder))
+    return SK.season_so_far(stored)
+
+
 def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
     """Best race lap ever set at each circuit, with its holder."""
     return LA.circuit_lap_records(raw.scan_laps(spark, folder), raw.scan_schedule(spark, folder))

@@ -161,12 +161,15 @@ def driving_style_clusters(telemetry: DataFrame, k: int = 4, seed: int = 7) -> D
     minima = telemetry.select(
         *CAR, "speed", (F.col("speed") <= F.lag("speed").over(w)) & (F.col("speed") <= F.lead("speed").over(w))
     ).toDF(*CAR, "speed", "_min")
-    n = F.count(F.lit(1))
+
+    def share(condition: Column) -> Column:
+        return F.avg(condition.cast("double"))  # of the points where its channels are known
+
     feats = telemetry.groupBy(*CAR).agg(
         F.avg("throttle").alias("avg_throttle"),
-        (F.count_if(F.col("throttle") >= 99) / n).alias("full_throttle_share"),
-        (F.count_if(F.col("brake") >= 0.5) / n).alias("braking_share"),
-        (F.count_if((F.col("throttle") < 5) & (F.col("brake") < 0.5)) / n).alias("coasting_share"),
+        share(F.col("throttle") >= 99).alias("full_throttle_share"),
+        share(F.col("brake") >= 0.5).alias("braking_share"),
+        share(F.when(F.col("throttle").isNotNull(), (F.col("throttle") < 5) & (F.col("brake") < 0.5))).alias("coasting_share"),
         F.avg("speed").alias("avg_speed"),
     )
     corners = minima.where("_min").groupBy(*CAR).agg(F.avg("speed").alias("min_corner_speed"))
