@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,30 +94,28 @@ def _cheapest(steps: list[np.ndarray], first: int, lasts: tuple[int, ...]) -> li
 
 
 def repair_stretch(roles: list[int], first: int, last: int) -> list[tuple[int, bool, tuple[int, ...]]]:
-    """Per turn: its new role, whether it is merged into the one before, and the roles inserted before it."""
-    states = _cheapest([OPTIONS[r][0] for r in roles], first, (last,))
+    """Per turn: its new role, whether it is merged into the one before, and the roles inserted before it.
+
+    A negative ``last`` stands for any state in which a conversation may end.
+    """
+    states = _cheapest([OPTIONS[r][0] for r in roles], first, ENDS if last < 0 else (last,))
     return [(new, *OPTIONS[r][1][state, new]) for r, state, new in zip(roles, states, states[1:])]
 
 
 def cut_stretches(turns: DataFrame, stretch: int = STRETCH) -> DataFrame:
     """``chat``, ``stretch`` (number, from 0) and ``given``: its turns in order, at most ``stretch`` different ones.
 
-    ``turns`` has ``chat`` and ``given``. Only conversations with more rows than a stretch holds are ranked. They are sorted
-    across tasks, and a turn's rank is its place in its task's part plus the turns in the parts before.
+    ``turns`` has ``chat`` and ``given``. They are sorted across tasks, and a turn's rank is its place in its task's
+    part plus the turns in the parts before.
     """
-    sizes = turns.groupBy("chat").agg(F.count("*").alias("n"))
-    long = broadcast_if_small(sizes.filter(F.col("n") > stretch).select("chat"))
-    short = turns.join(long, "chat", "left_anti").distinct().withColumn("stretch", F.lit(0).cast("long"))
-    in_order = freeze(turns.join(long, "chat", "left_semi").distinct().orderBy("chat", "given")).withColumns(
-        {"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
-    )
+    in_order = freeze(turns.distinct().orderBy("chat", "given")).withColumns({"part": F.spark_partition_id(), "at": F.monotonically_increasing_id()})
     parts = in_order.groupBy("chat", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = Window.partitionBy("chat").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     shifts = parts.select("chat", "part", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift"))
     ranked = in_order.join(broadcast_if_small(shifts), ["chat", "part"]).select(
         "chat", "given", F.floor((F.col("at") + F.col("shift")) / stretch).alias("stretch")
     )
-    return short.unionByName(ranked).groupBy("chat", "stretch").agg(F.sort_array(F.collect_list("given")).alias("given"))
+    return ranked.groupBy("chat", "stretch").agg(F.sort_array(F.collect_list("given")).alias("given"))
 
 
 @F.pandas_udf(T.ArrayType(T.DoubleType()))
@@ -170,35 +168,52 @@ def repair_conversations(conversations: DataFrame, stretch: int = STRETCH) -> Da
     known = F.array_position(F.array(*map(F.lit, ROLES)), F.coalesce(aliases[name], name))
     turn = F.struct("turn", F.coalesce(known, F.lit(0)).cast("int").alias("number"), F.coalesce("text", F.lit("")).alias("text"), "role")
     chat = F.struct(F.col("conv_id")).alias("chat")
-    stretches = freeze(cut_stretches(conversations.select(chat, turn.alias("given")), stretch))
+    turns = conversations.select(chat, turn.alias("given"))
+    sizes = turns.groupBy("chat").agg(F.count("*").alias("n"))
+    long = broadcast_if_small(sizes.filter(F.col("n") > stretch).select("chat"))
+    # Most conversations fit in one stretch. It begins at the start and ends anywhere legal, so it needs no cost table.
+    short = turns.join(long, "chat", "left_anti").groupBy("chat").agg(F.sort_array(F.collect_set("given")).alias("given"))
+    bounded = short.select("chat", "given", F.lit(START).alias("first"), F.lit(-1).alias("last"), F.lit(0).cast("long").alias("part"))
+    if not long.isEmpty():
+        bounded = bounded.unionByName(_bounded_stretches(turns.join(long, "chat", "left_semi"), stretch))
+    schema = "array<struct<turn:bigint,part:int,given_role:string,role:string,action:string,piece:string>>"
+
+    @F.pandas_udf(schema)
+    def repaired(given: pd.Series, first: pd.Series, last: pd.Series, part: pd.Series) -> pd.Series:
+        return pd.Series([list(rendered(*row)) for row in zip(given, first, last, part)])
+
+    rows = bounded.select("chat.conv_id", F.explode(repaired(_as_json(), "first", "last", "part")).alias("turn"))
+    return rows.select("conv_id", "turn.*")
+
+
+def _as_json() -> Column:
+    """The turns of a stretch as text, the form in which workers take them."""
+    return F.to_json("given", {"ignoreNullFields": "false"})
+
+
+def _bounded_stretches(turns: DataFrame, stretch: int) -> DataFrame:
+    """The stretches of long conversations with the states ``first`` and ``last`` they lie between and the first row's ``part``."""
+    stretches = freeze(cut_stretches(turns, stretch))
 
     @F.pandas_udf("array<double>")
     def costs(numbers: pd.Series) -> pd.Series:
         return numbers.map(lambda given: stretch_costs([n - 1 for n in given]).ravel())
 
-    entered = freeze(stretch_borders(freeze(stretches.select("chat", "stretch", costs("given.number").alias("costs"))), stretch))
-    schema = "array<struct<turn:bigint,part:int,given_role:string,role:string,action:string,piece:string>>"
-
     @F.pandas_udf("long")
     def last_part(given: pd.Series, first: pd.Series, last: pd.Series) -> pd.Series:
         return pd.Series([list(rendered(*row))[-1]["part"] for row in zip(given, first, last)], dtype="int64")
 
-    @F.pandas_udf(schema)
-    def repaired(given: pd.Series, first: pd.Series, last: pd.Series, part: pd.Series) -> pd.Series:
-        return pd.Series([list(rendered(*row)) for row in zip(given, first, last, part)])
-
-    given = F.to_json("given", {"ignoreNullFields": "false"})
+    entered = freeze(stretch_borders(freeze(stretches.select("chat", "stretch", costs("given.number").alias("costs"))), stretch))
     joined = stretches.join(entered, ["chat", "stretch"])
     # Where a stretch ends amid turns of one number, the next one counts their parts on.
     ends = stretches.select("chat", "stretch", F.get("given.turn", F.lit(0)).alias("head"), F.element_at("given.turn", -1).alias("number"))
     following = Window.partitionBy("chat").orderBy("stretch")
     goes_on = F.lead("stretch").over(following).isNotNull() & F.lead("head").over(following).eqNullSafe(F.col("number"))
     open_ends = ends.withColumn("goes_on", goes_on).filter("goes_on").select("chat", "stretch", "number")
-    counted = joined.join(open_ends, ["chat", "stretch"]).select("chat", "stretch", "number", (last_part(given, "first", "last") + 1).alias("n"))
+    counted = joined.join(open_ends, ["chat", "stretch"]).select("chat", "stretch", "number", (last_part(_as_json(), "first", "last") + 1).alias("n"))
     so_far = F.sum("n").over(Window.partitionBy("chat", "number").orderBy("stretch"))
     parts = counted.select("chat", (F.col("stretch") + 1).alias("stretch"), so_far.alias("part"))
-    turns = repaired(given, "first", "last", F.coalesce("part", F.lit(0)))
-    return joined.join(parts, ["chat", "stretch"], "left").select("chat.conv_id", F.explode(turns).alias("turn")).select("conv_id", "turn.*")
+    return joined.join(parts, ["chat", "stretch"], "left").select("chat", "given", "first", "last", F.coalesce("part", F.lit(0)).alias("part"))
 
 
 def rendered(given: str, first: int, last: int, part: int = 0) -> Iterator[dict]:
