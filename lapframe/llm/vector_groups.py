@@ -94,7 +94,7 @@ def _nodes(vectors: DataFrame, angle: float) -> DataFrame:
             rows = []
             for run in _runs(batch.column("kind")):
                 ids = batch.column("id").to_numpy()[run]
-                held = batch.column("vector").slice(run.start, run.stop - run.start).flatten().to_numpy().reshape(len(ids), -1)
+                held = batch.column("vector").slice(run.start, run.stop - run.start).flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
                 held = held / np.abs(held).max(axis=1, keepdims=True)
                 unit = held / np.linalg.norm(held, axis=1, keepdims=True)
                 found = list(close_groups(unit, angle / 2 - SLACK))
@@ -258,11 +258,12 @@ def link_vectors(
     An empty table gives an empty result. ``kept`` marks one vector of each group.
     """
     angle = math.acos(least)
+    narrow = vectors.schema[vector_column].dataType.simpleString() == "array<float>"  # shuffled as they are, and widened where they are compared
     kind = F.concat_ws(":", F.size(vector_column), F.col(label_column).cast("string"))
     rows = vectors.filter(F.col(id_column).isNotNull()).select(
         F.col(id_column).cast("long").alias("id"),
         F.when(F.col(label_column).isNotNull() & usable(F.col(vector_column)), kind).alias("kind"),
-        F.col(vector_column).cast("array<double>").alias("vector"),
+        (F.col(vector_column) if narrow else F.col(vector_column).cast("array<double>")).alias("vector"),
     ).dropDuplicates(["id"])
     rows = freeze(rows)
     nodes = freeze(_nodes(rows.filter("kind is not null"), angle))
