@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapframe.functions.columns import CAR_KEYS, RACE_KEYS, race_key
-from lapframe.operators.dedupe import latest_rows
+from lapframe.operators.dedupe import latest_rows, tasks_for
 from lapframe.operators.resample import car_channels, latest_per_sample, resample
 
 SAMPLE_KEYS = CAR_KEYS + ["SessionTime"]
@@ -76,13 +76,14 @@ def top_speed_ranking(raw_samples: DataFrame) -> DataFrame:
 def trace_quality(raw_samples: DataFrame) -> DataFrame:
     """How usable each car lap's raw telemetry is: repeats, bad distances, gaps and extent.
 
-    Copies of a sample collapse in a partial aggregate on the lap and sample
-    key (counting them, and keeping the latest fetch's distance), so however
-    often a sample is re-sent only one row per distinct sample reaches the
-    lap's window that measures the gaps between samples.
+    One shuffle deals the samples by car, to more tasks the more samples there
+    are; every step below runs within it. Copies of a sample collapse first
+    (counting them, and keeping the latest fetch's distance), so one row per
+    distinct sample reaches the lap's window that measures the gaps.
     """
     cars = raw_samples.where(F.col("LapNumber").isNotNull())
-    per_sample = cars.groupBy(*TRACE_KEYS, "SessionTime").agg(
+    by_car = cars.repartition(tasks_for(cars), *CAR_KEYS)
+    per_sample = by_car.groupBy(*TRACE_KEYS, "SessionTime").agg(
         F.count(F.lit(1)).alias("_copies"),
         F.max(F.struct("fetched_at", "Distance"))["Distance"].alias("Distance"),
     )
