@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from helpers import FETCHED, feed
 from lapframe.operators import dedupe
 from lapframe.plans import sample_analysis as SA
+from lapframe.streaming import live as LV
 
 
 @pytest.fixture
@@ -29,3 +30,16 @@ def test_trace_quality_deals_cars_to_more_tasks(samples):
     for r in laps:
         held[r["task"]] += r["n_rows"]
     assert max(held.values()) <= 500
+
+
+def test_no_task_writes_all_new_samples_of_a_race(spark, samples, tmp_path):
+    table = str(tmp_path / "samples")
+    for _ in range(2):
+        LV.ingest_samples(spark, table, samples)
+        written = spark.read.parquet(table).groupBy(F.input_file_name()).count().collect()
+        assert sum(r["count"] for r in written) == 2000 and max(r["count"] for r in written) <= 500
+    # One earlier fetch: its race is written anew, and no sample is lost or repeated.
+    earlier = samples.where("SessionTime = 7").withColumns({"fetched_at": F.col("fetched_at") - F.expr("INTERVAL 1 HOUR"), "Speed": F.lit(90.0)})
+    LV.ingest_samples(spark, table, earlier)
+    stored = spark.read.parquet(table)
+    assert stored.count() == 2000 and [r["SessionTime"] for r in stored.where("Speed = 90").collect()] == [7]
